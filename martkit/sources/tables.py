@@ -23,11 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(root, name))
 
 
-def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read a Parquet table, or return ``None`` when the path does not exist yet."""
+def read_table_or_none(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """Read a table (Parquet by default), or return ``None`` when the path does not exist yet."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(path)
+        df = reader.format(fmt).load(path)
         df.schema  # resolves the file listing now, so a missing path raises here
         return df
     except AnalysisException as err:
