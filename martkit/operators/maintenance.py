@@ -54,41 +54,44 @@ def delete_where(df: DataFrame, condition) -> DataFrame:
     return df.filter(~F.coalesce(condition, F.lit(False)))
 
 
-def partition_bytes(files: DataFrame, partition_cols) -> DataFrame:
-    """Total data-file bytes per partition from a file listing (partition cols, file_size)."""
-    return files.groupBy(*partition_cols).agg(F.sum("file_size").alias("_bytes"))
+def rows_per_file(files: DataFrame, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
+    """Rows that fill about ``target_bytes`` of Parquet, from a file listing (file_size, rows)."""
+    totals = files.agg(F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows")).first()
+    if not totals["rows"]:
+        return 1
+    return max(1, int(target_bytes * totals["rows"] / max(1, totals["bytes"])))
 
 
 def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
 
 
-def compact(df: DataFrame, sizes: DataFrame, partition_cols,
-            target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
-    """Lay rows out so that each partition is written as ``ceil(bytes / target)`` files.
-
-    Each row gets a file slot within its partition from a hash of its values; rows are
-    shuffled on (partition, slot). A partition far larger than the target is thus split over
-    many tasks instead of landing in one, and small partitions become one file each.
-    """
-    per_part = sizes.select(*partition_cols, F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes)))
-                            .cast("long").alias("_files"))
-    total_files = per_part.agg(F.sum("_files")).first()[0] or 1
-    with_slots = df.join(per_part, list(partition_cols), "left") \
-        .withColumn("_slot", F.pmod(_row_hash(df), F.coalesce(F.col("_files"), F.lit(1))))
-    return with_slots.repartition(int(total_files), *[F.col(c) for c in partition_cols], F.col("_slot")) \
-        .select(*df.columns)
+def compact(df: DataFrame, partition_cols) -> DataFrame:
+    """Lay rows out for a compacting rewrite: rows are rebalanced on the partition columns, so
+    each partition is written by one task (one file) unless it is large, in which case
+    adaptive execution splits it over several tasks. Combined with a per-file row cap
+    (:func:`rows_per_file`) every partition ends up in about ``ceil(bytes / target)`` files."""
+    return df.hint("rebalance", *partition_cols)
 
 
-def cluster_by(df: DataFrame, partition_cols, cluster_col: str, total_bytes: int,
-               target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
+def cluster_by(df: DataFrame, partition_cols, cluster_col: str, total_bytes: int, max_rows_per_file: int,
+               target_bytes: int = DEFAULT_TARGET_FILE_BYTES, min_tasks: int = 1) -> DataFrame:
     """Range-partition on (partition columns, cluster column) and sort within tasks, so the
     files of each partition cover ranges of ``cluster_col`` that do not overlap.
 
-    A hash of the row is the last range key: rows sharing one very common cluster value are
-    spread over several files (each holding just that value) rather than one task.
+    The number of ranges is ``ceil(total_bytes / target)`` but at least ``min_tasks`` (so a
+    small table is still written in parallel). A value whose rows alone exceed
+    ``max_rows_per_file`` in a partition would force one oversized file and one overloaded
+    task; such hot values get a salt as the last range key, so their rows are spread over
+    several files that each hold that single value. Every other value stays in one file.
     """
-    n = max(1, math.ceil(total_bytes / target_bytes))
-    keys = [F.col(c) for c in partition_cols if c != cluster_col] + [F.col(cluster_col)]
-    ranged = df.withColumn("_tie", _row_hash(df)).repartitionByRange(n, *keys, F.col("_tie"))
-    return ranged.sortWithinPartitions(*keys, F.col("_tie")).select(*df.columns)
+    n = max(1, min_tasks, math.ceil(total_bytes / target_bytes))
+    group = [*partition_cols, cluster_col] if cluster_col not in partition_cols else list(partition_cols)
+    hot = (df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") > max_rows_per_file)
+           .select(*group, F.ceil(F.col("_n") / F.lit(max_rows_per_file)).alias("_split")))
+    salted = df.join(hot, group, "left").withColumn(
+        "_tie", F.when(F.col("_split").isNotNull(), F.pmod(_row_hash(df), F.col("_split"))).otherwise(F.lit(0)))
+    keys = [F.col(c) for c in partition_cols if c != cluster_col] + [F.col(cluster_col), F.col("_tie")]
+    ranged = salted.repartitionByRange(n, *keys)
+    return ranged.sortWithinPartitions(*keys).select(*df.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.scalar import order_date
 from martkit.operators.maintenance import (
-    DEFAULT_TARGET_FILE_BYTES, cluster_by, compact, delete_where, partition_bytes, sample_keys, update_by_keys,
+    DEFAULT_TARGET_FILE_BYTES, cluster_by, compact, delete_where, rows_per_file, sample_keys, update_by_keys,
     update_where)
 from martkit.operators.quality import gate_rows, schema_report
 from martkit.session import work_dir
@@ -89,18 +89,25 @@ def delete_small(table: VersionedTable, threshold: float = DELETE_BELOW) -> int:
 def compact_files(table: VersionedTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
     """Rewrite the latest version so each partition has as few files as the target size
     allows. The old files stay in place (and readable) until the new version is committed."""
-    sizes = partition_bytes(table.files(), PARTITION_COLUMNS)
-    return table.overwrite(table.read(), "OPTIMIZE",
-                           prepare=lambda df: compact(df, sizes, PARTITION_COLUMNS, target_bytes))
+    cap = rows_per_file(table.files(), target_bytes)
+    return table.overwrite(table.read(), "OPTIMIZE", prepare=lambda df: compact(df, PARTITION_COLUMNS),
+                           options={"maxRecordsPerFile": cap})
 
 
 def cluster(table: VersionedTable, column: str = "customer_id",
             target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
     """Rewrite the latest version so each partition's files hold non-overlapping ranges of
     ``column``, which lets min/max statistics skip files for filters on it."""
-    total = table.files().agg(F.sum("file_size")).first()[0] or 0
+    files = table.files()
+    total = files.agg(F.sum("file_size")).first()[0] or 0
+    cap = rows_per_file(files, target_bytes)
     return table.overwrite(table.read(), "OPTIMIZE",
-                           prepare=lambda df: cluster_by(df, PARTITION_COLUMNS, column, total, target_bytes))
+                           prepare=lambda df: cluster_by(df, PARTITION_COLUMNS, column, total, cap, target_bytes,
+                                                         spark_parallelism(table.spark)))
+
+
+def spark_parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def file_layout(table: VersionedTable, version: int | None = None) -> DataFrame:

@@ -104,28 +104,33 @@ class VersionedTable:
         self._load()[version] = {"version": version, "operation": operation, "rows": rows,
                                  "columns": list(columns), "segments": list(segments)}
 
-    def _write_segment(self, df: DataFrame, version: int, prepare=None) -> tuple[str, int]:
+    def _write_segment(self, df: DataFrame, version: int, prepare=None, options=None) -> tuple[str, int]:
         path = f"{self.root}/segments/{version}"
         obs = Observation(f"segment_{version}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if prepare is not None:
-            observed = prepare(observed)
+            laid_out = prepare(df)
         elif self.partition_by:
             # Group rows by partition before writing so each directory gets few files;
             # adaptive execution splits directories that hold a large share of the rows.
-            observed = observed.hint("rebalance", *self.partition_by)
-        writer = observed.write.mode("error")
+            laid_out = df.hint("rebalance", *self.partition_by)
+        else:
+            laid_out = df
+        # Counted after the layout step: range partitioning samples its input in a separate
+        # job, which would count rows observed before it twice.
+        observed = laid_out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        writer = observed.write.mode("error").options(**(options or {}))
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
         return path, obs.get["rows"]
 
-    def overwrite(self, df: DataFrame, operation: str, prepare=None) -> int:
+    def overwrite(self, df: DataFrame, operation: str, prepare=None, options=None) -> int:
         """Commit ``df`` as the whole table of a new version. ``prepare`` may reshape the
-        physical layout (repartition, sort) without changing rows."""
+        physical layout (repartition, sort) without changing rows; ``options`` go to the
+        Parquet writer (for example ``maxRecordsPerFile``)."""
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
-        path, rows = self._write_segment(df, version, prepare)
+        path, rows = self._write_segment(df, version, prepare, options)
         self._commit(version, operation, rows, df.columns, [path])
         return version
 

@@ -9,6 +9,9 @@ import math
 import os
 from decimal import Decimal
 
+import contextlib
+import io
+
 import duckdb
 
 
@@ -65,3 +68,11 @@ def assert_same_rows(spark_df, folder: str, sql: str, rel: float = 1e-9):
     d_sorted = sorted(d_rows, key=_key)
     for a, b in zip(s_sorted, d_sorted):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), (a, b)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
