@@ -30,11 +30,6 @@ def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "retail_transactions")
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with a header, inferring column types from the values."""
-    return spark.read.csv(path, header=True, inferSchema=True)
-
-
 def retail_etl(transactions: DataFrame, out: str, extra: DataFrame | None = None) -> DataFrame:
     """Stack extra rows by column name, fill NULL customer ids with the truncated mean and NULL
     promo codes with 'None', type the columns and write JSON records (NULL fields written as
