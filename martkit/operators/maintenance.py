@@ -23,17 +23,25 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     return keys.orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key)).limit(n)
 
 
-def update_by_keys(df: DataFrame, keys: DataFrame, key: str, assignments: dict,
+def key_list(keys: DataFrame, key: str, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    """The distinct keys as a join side: hinted for broadcast only after a bounded count shows
+    at most ``max_broadcast_keys`` of them; a longer list is left to a shuffle join."""
+    distinct = keys.select(F.col(key).alias("_key")).distinct()
+    small = distinct.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys
+    return F.broadcast(distinct) if small else distinct
+
+
+def rows_with_keys(df: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the key list (a semi join)."""
+    return df.join(side, df[key] == side["_key"], "left_semi")
+
+
+def update_by_keys(df: DataFrame, keys: DataFrame, key: str, assignments: dict, side: DataFrame | None = None,
                    max_broadcast_keys: int = 1_000_000) -> DataFrame:
     """Apply ``assignments`` (column -> Column or value) to rows whose ``key`` is in ``keys``;
-    every copy of a matching row changes, nothing is added or removed.
-
-    The key list is joined rather than collected. It is broadcast only after a bounded count
-    shows it holds at most ``max_broadcast_keys`` keys; a longer list takes a shuffle join.
-    """
-    distinct = keys.select(F.col(key).alias("_key")).distinct().withColumn("_hit", F.lit(True))
-    small = distinct.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys
-    side = F.broadcast(distinct) if small else distinct
+    every copy of a matching row changes, nothing is added or removed. The key list is
+    joined, never collected (see :func:`key_list`)."""
+    side = (side if side is not None else key_list(keys, key, max_broadcast_keys)).withColumn("_hit", F.lit(True))
     joined = df.join(side, df[key] == side["_key"], "left")
     hit = F.col("_hit").isNotNull()
     changes = {c: F.when(hit, v if isinstance(v, F.Column) else F.lit(v)).otherwise(F.col(c))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.scalar import order_date
 from martkit.operators.maintenance import (
-    DEFAULT_TARGET_FILE_BYTES, cluster_by, compact, delete_where, rows_per_file, sample_keys, update_by_keys,
-    update_where)
+    DEFAULT_TARGET_FILE_BYTES, cluster_by, compact, delete_where, key_list, rows_per_file, rows_with_keys,
+    sample_keys, update_by_keys, update_where)
 from martkit.operators.quality import gate_rows, schema_report
 from martkit.session import work_dir
 from martkit.sources.tables import read_input
@@ -65,9 +65,12 @@ def customer_lookup(table: VersionedTable, customer_id: str = "17", version: int
 
 
 def mark_paid(table: VersionedTable, ids: DataFrame) -> int:
-    """Set status 'PAID' on every row whose order_id is in ``ids``; commit as a new version."""
-    changed = update_by_keys(table.read(), ids, "order_id", {"status": "PAID"})
-    return table.overwrite(changed, "UPDATE")
+    """Set status 'PAID' on every row whose order_id is in ``ids``; commit as a new version
+    that rewrites only the partitions holding those orders."""
+    side = key_list(ids, "order_id")
+    return table.change(lambda current: rows_with_keys(current, side, "order_id"),
+                        lambda rows: update_by_keys(rows, ids, "order_id", {"status": "PAID"}, side=side),
+                        "UPDATE")
 
 
 def add_payment_columns(table: VersionedTable, batch2: DataFrame) -> int:
@@ -77,13 +80,15 @@ def add_payment_columns(table: VersionedTable, batch2: DataFrame) -> int:
 
 def cancel_small(table: VersionedTable, threshold: float = CANCEL_BELOW) -> int:
     """Status 'CANCELLED' where amount is below ``threshold``; NULL amounts unchanged."""
-    changed = update_where(table.read(), F.col("amount") < threshold, {"status": "CANCELLED"})
-    return table.overwrite(changed, "UPDATE")
+    small = (F.col("amount") < threshold) & ~F.coalesce(F.col("status") == "CANCELLED", F.lit(False))
+    return table.change(small, lambda rows: update_where(rows, F.col("amount") < threshold,
+                                                         {"status": "CANCELLED"}), "UPDATE")
 
 
 def delete_small(table: VersionedTable, threshold: float = DELETE_BELOW) -> int:
     """Remove rows with amount below ``threshold``; NULL amounts stay."""
-    return table.overwrite(delete_where(table.read(), F.col("amount") < threshold), "DELETE")
+    below = F.col("amount") < threshold
+    return table.change(below, lambda rows: delete_where(rows, below), "DELETE")
 
 
 def compact_files(table: VersionedTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:

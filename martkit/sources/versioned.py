@@ -1,33 +1,39 @@
-"""A Parquet table kept as numbered, readable versions.
+"""A partitioned Parquet table kept as numbered, readable versions.
 
 Layout under ``root``::
 
     _versions/v=<n>/part-*.json    one manifest row per version: version, operation, rows,
-                                   columns (table column order) and segments (data folders)
+                                   columns (table column order) and segments
     segments/<n>/<partition dirs>/part-*.parquet
 
-A version's rows are the union of its segments. An append writes a segment holding only the
-new rows and lists it after the previous version's segments, so appending costs the size of
-the batch. Updates, deletes and rewrites (compaction, clustering) write one new segment with
-the whole table. Old segments are never modified, so every earlier version stays readable and
-a job can read one version while it writes the next.
-
-Limits: one writer at a time (a second writer committing the same version number fails,
-because manifests are written in error-if-exists mode); a version is visible once its
-manifest exists, and a run that stops before writing the manifest leaves an unlisted
-segment that readers ignore.
+A version's rows are the union of its segments. A segment entry names a data folder and the
+partitions of that folder a later change has superseded (``skip``); readers filter those out
+on the partition columns, so Spark prunes their files without opening them.
+
+- An append writes a segment holding only the new rows.
+- A change (update, delete) rewrites only the partitions holding rows it changes: their rows
+  are read, changed and written as a new segment, and the older segments skip them. Updating a
+  few keys of a huge table costs the size of the few partitions that hold them.
+- A rewrite (compaction, clustering) writes the whole table as one new segment.
+
+Old segments are never modified, so every earlier version stays readable and a job can read
+one version while it writes the next. Limits: one writer at a time (a second writer committing
+the same version number fails, because manifests are written in error-if-exists mode); a
+version is visible once its manifest exists, and a run that stops before writing the manifest
+leaves an unlisted segment that readers ignore.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.sources.tables import read_table_or_none
 
-MANIFEST_SCHEMA = "version int, operation string, rows bigint, columns array<string>, segments array<string>"
+MANIFEST_SCHEMA = ("version int, operation string, rows bigint, columns array<string>, "
+                   "segments array<struct<path: string, skip: array<string>>>")
 
 
 class VersionedTable:
@@ -52,7 +58,8 @@ class VersionedTable:
         if self._cache is None:
             m = self._manifests()
             rows = [] if m is None else m.drop("v").collect()
-            self._cache = {r["version"]: r.asDict() for r in rows}
+            self._cache = {r["version"]: {**r.asDict(), "segments": [s.asDict() for s in r["segments"]]}
+                           for r in rows}
         return self._cache
 
     def history(self) -> DataFrame:
@@ -74,35 +81,51 @@ class VersionedTable:
 
     # ------------------------------------------------------------ reads
 
-    def segment_frames(self, version: int | None = None):
+    def partition_key(self) -> Column:
+        """The partition folder name of a row, e.g. 'country=US/order_date=2025-10-01'."""
+        return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by])
+
+    def _segment(self, seg: dict) -> DataFrame:
+        df = self.spark.read.parquet(seg["path"])
+        if seg.get("skip"):
+            df = df.filter(~self.partition_key().isin(list(seg["skip"])))
+        return df
+
+    def _require(self, version: int | None) -> dict:
         row = self._manifest(version)
         if row is None:
             raise ValueError(f"{self.root} has no version {version if version is not None else ''}".strip())
-        return row, [self.spark.read.parquet(s) for s in row["segments"]]
+        return row
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (latest when None), columns in table order. Columns added by a
         later append read as NULL in older segments."""
-        row, frames = self.segment_frames(version)
+        row = self._require(version)
+        frames = [self._segment(s) for s in row["segments"]]
         df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         return df.select(*row["columns"])
 
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file of ``version``: partition values, file_path, file_size, rows."""
-        _, frames = self.segment_frames(version)
-        parts = [f.groupBy(*self.partition_by, F.col("_metadata.file_path").alias("file_path"),
-                           F.col("_metadata.file_size").alias("file_size"))
-                 .agg(F.count(F.lit(1)).alias("rows")) for f in frames]
+        row = self._require(version)
+        parts = [self._segment(s).groupBy(*self.partition_by, F.col("_metadata.file_path").alias("file_path"),
+                                          F.col("_metadata.file_size").alias("file_size"))
+                 .agg(F.count(F.lit(1)).alias("rows")) for s in row["segments"]]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
     # ------------------------------------------------------------ writes
 
     def _commit(self, version: int, operation: str, rows: int, columns, segments) -> None:
         manifest = self.spark.createDataFrame(
-            [(version, operation, rows, list(columns), list(segments))], MANIFEST_SCHEMA)
+            [(version, operation, rows, list(columns), [(s["path"], list(s.get("skip") or [])) for s in segments])],
+            MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("error").json(f"{self.root}/_versions/v={version}")
         self._load()[version] = {"version": version, "operation": operation, "rows": rows,
-                                 "columns": list(columns), "segments": list(segments)}
+                                 "columns": list(columns), "segments": [dict(s) for s in segments]}
+
+    def _next_version(self) -> int:
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
 
     def _write_segment(self, df: DataFrame, version: int, prepare=None, options=None) -> tuple[str, int]:
         path = f"{self.root}/segments/{version}"
@@ -128,10 +151,9 @@ class VersionedTable:
         """Commit ``df`` as the whole table of a new version. ``prepare`` may reshape the
         physical layout (repartition, sort) without changing rows; ``options`` go to the
         Parquet writer (for example ``maxRecordsPerFile``)."""
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
+        version = self._next_version()
         path, rows = self._write_segment(df, version, prepare, options)
-        self._commit(version, operation, rows, df.columns, [path])
+        self._commit(version, operation, rows, df.columns, [{"path": path, "skip": []}])
         return version
 
     def append(self, df: DataFrame, operation: str = "WRITE") -> int:
@@ -147,5 +169,34 @@ class VersionedTable:
             columns = list(df.columns)
         else:
             columns = old_cols + [c for c in df.columns if c not in old_cols]
-        self._commit(version, operation, prev["rows"] + rows, columns, list(prev["segments"]) + [path])
+        self._commit(version, operation, prev["rows"] + rows, columns,
+                     list(prev["segments"]) + [{"path": path, "skip": []}])
+        return version
+
+    def change(self, touches, change, operation: str) -> int:
+        """Commit a version in which ``change`` (DataFrame -> DataFrame, same columns) is applied
+        to every partition holding a touched row; other partitions keep their files.
+        ``touches`` is a predicate Column, or a function returning the touched rows of the
+        current table (for example a semi join with a key list).
+
+        The touched partitions are found with one aggregation over the partition columns (at
+        most one row per partition reaches the driver); their rows are read, changed and
+        written as a new segment, and the older segments skip those partitions.
+        """
+        prev = self._require(None)
+        current = self.read()
+        touched = touches(current) if callable(touches) else current.filter(F.coalesce(touches, F.lit(False)))
+        keys = [r["_key"] for r in touched.select(self.partition_key().alias("_key")).distinct().collect()]
+        version = prev["version"] + 1
+        if not keys:
+            self._commit(version, operation, prev["rows"], prev["columns"], prev["segments"])
+            return version
+        before = Observation(f"before_{version}")
+        affected = current.filter(self.partition_key().isin(keys)) \
+            .observe(before, F.count(F.lit(1)).alias("rows"))
+        path, rows = self._write_segment(change(affected).select(*prev["columns"]), version)
+        segments = [{"path": s["path"], "skip": sorted(set(s.get("skip") or []) | set(keys))}
+                    for s in prev["segments"]]
+        total = prev["rows"] - before.get["rows"] + rows
+        self._commit(version, operation, total, prev["columns"], segments + [{"path": path, "skip": []}])
         return version

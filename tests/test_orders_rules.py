@@ -129,3 +129,16 @@ def test_preview_numbers_both_ends(spark, tmp_path):
     got = [(r["which"], r["position"], r["order_id"]) for r in O.preview(table.read(), 3).collect()]
     assert got[:3] == [("first", 1, "o0"), ("first", 2, "o0"), ("first", 3, "o1")]
     assert got[3:] == [("last", 1, "o7"), ("last", 2, "o6"), ("last", 3, "o5")]
+
+
+def test_update_rewrites_only_partitions_holding_changed_rows(spark, tmp_path):
+    rows = [order(i, country=c, day=d) for i, (c, d) in enumerate((c, d) for c in ("US", "IN", "GB") for d in (1, 2, 3))]
+    table = table_with(spark, tmp_path, rows)
+    O.mark_paid(table, spark.createDataFrame([("o4",)], "order_id string"))
+    new_segment = table._manifest(1)["segments"][-1]["path"]
+    touched = spark.read.parquet(new_segment).select("country", "order_date").distinct().collect()
+    assert len(touched) == 1
+    assert {r["order_id"]: r["status"] for r in table.read().collect()}["o4"] == "PAID"
+    assert table.read().count() == 9
+    O.delete_small(table, threshold=1000.0)
+    assert table.read().count() == 0 and table.read(1).count() == 9
