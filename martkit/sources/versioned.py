@@ -25,14 +25,16 @@ leaves an unlisted segment that readers ignore.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.sources.tables import read_table_or_none
 
-MANIFEST_SCHEMA = ("version int, operation string, rows bigint, columns array<string>, "
+MANIFEST_SCHEMA = ("version int, operation string, rows bigint, columns array<string>, schema string, "
                    "segments array<struct<path: string, skip: array<string>>>")
 
 
@@ -85,8 +87,10 @@ class VersionedTable:
         """The partition folder name of a row, e.g. 'country=US/order_date=2025-10-01'."""
         return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by])
 
-    def _segment(self, seg: dict) -> DataFrame:
-        df = self.spark.read.parquet(seg["path"])
+    def _segment(self, seg: dict, schema: str) -> DataFrame:
+        # The version's schema: columns a segment lacks read as NULL, and a segment whose
+        # partitions were all emptied (no data files) still reads as an empty table.
+        df = self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(seg["path"])
         if seg.get("skip"):
             df = df.filter(~self.partition_key().isin(list(seg["skip"])))
         return df
@@ -101,27 +105,32 @@ class VersionedTable:
         """Rows of ``version`` (latest when None), columns in table order. Columns added by a
         later append read as NULL in older segments."""
         row = self._require(version)
-        frames = [self._segment(s) for s in row["segments"]]
+        frames = [self._segment(s, row["schema"]) for s in row["segments"]]
         df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         return df.select(*row["columns"])
 
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file of ``version``: partition values, file_path, file_size, rows."""
         row = self._require(version)
-        parts = [self._segment(s).groupBy(*self.partition_by, F.col("_metadata.file_path").alias("file_path"),
+        parts = [self._segment(s, row["schema"]).groupBy(*self.partition_by, F.col("_metadata.file_path").alias("file_path"),
                                           F.col("_metadata.file_size").alias("file_size"))
                  .agg(F.count(F.lit(1)).alias("rows")) for s in row["segments"]]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
     # ------------------------------------------------------------ writes
 
-    def _commit(self, version: int, operation: str, rows: int, columns, segments) -> None:
+    def _commit(self, version: int, operation: str, rows: int, schema: StructType, segments) -> None:
+        columns = schema.fieldNames()
         manifest = self.spark.createDataFrame(
-            [(version, operation, rows, list(columns), [(s["path"], list(s.get("skip") or [])) for s in segments])],
+            [(version, operation, rows, columns, schema.json(),
+              [(s["path"], list(s.get("skip") or [])) for s in segments])],
             MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("error").json(f"{self.root}/_versions/v={version}")
-        self._load()[version] = {"version": version, "operation": operation, "rows": rows,
-                                 "columns": list(columns), "segments": [dict(s) for s in segments]}
+        self._load()[version] = {"version": version, "operation": operation, "rows": rows, "columns": columns,
+                                 "schema": schema.json(), "segments": [dict(s) for s in segments]}
+
+    def schema(self, version: int | None = None) -> StructType:
+        return StructType.fromJson(json.loads(self._require(version)["schema"]))
 
     def _next_version(self) -> int:
         latest = self.latest_version()
@@ -153,7 +162,7 @@ class VersionedTable:
         Parquet writer (for example ``maxRecordsPerFile``)."""
         version = self._next_version()
         path, rows = self._write_segment(df, version, prepare, options)
-        self._commit(version, operation, rows, df.columns, [{"path": path, "skip": []}])
+        self._commit(version, operation, rows, df.schema, [{"path": path, "skip": []}])
         return version
 
     def append(self, df: DataFrame, operation: str = "WRITE") -> int:
@@ -164,12 +173,14 @@ class VersionedTable:
             return self.overwrite(df, operation)
         version = prev["version"] + 1
         path, rows = self._write_segment(df, version)
-        old_cols = list(prev["columns"])
-        if set(old_cols) <= set(df.columns):
+        old = self.schema(prev["version"])
+        fields = {f.name: f for f in list(df.schema.fields) + list(old.fields)}
+        if set(old.fieldNames()) <= set(df.columns):
             columns = list(df.columns)
         else:
-            columns = old_cols + [c for c in df.columns if c not in old_cols]
-        self._commit(version, operation, prev["rows"] + rows, columns,
+            columns = old.fieldNames() + [c for c in df.columns if c not in old.fieldNames()]
+        merged = StructType([fields[c] for c in columns])
+        self._commit(version, operation, prev["rows"] + rows, merged,
                      list(prev["segments"]) + [{"path": path, "skip": []}])
         return version
 
@@ -188,8 +199,9 @@ class VersionedTable:
         touched = touches(current) if callable(touches) else current.filter(F.coalesce(touches, F.lit(False)))
         keys = [r["_key"] for r in touched.select(self.partition_key().alias("_key")).distinct().collect()]
         version = prev["version"] + 1
+        schema = self.schema(prev["version"])
         if not keys:
-            self._commit(version, operation, prev["rows"], prev["columns"], prev["segments"])
+            self._commit(version, operation, prev["rows"], schema, prev["segments"])
             return version
         before = Observation(f"before_{version}")
         affected = current.filter(self.partition_key().isin(keys)) \
@@ -198,5 +210,5 @@ class VersionedTable:
         segments = [{"path": s["path"], "skip": sorted(set(s.get("skip") or []) | set(keys))}
                     for s in prev["segments"]]
         total = prev["rows"] - before.get["rows"] + rows
-        self._commit(version, operation, total, prev["columns"], segments + [{"path": path, "skip": []}])
+        self._commit(version, operation, total, schema, segments + [{"path": path, "skip": []}])
         return version

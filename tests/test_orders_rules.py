@@ -58,10 +58,10 @@ def test_append_grows_schema_and_old_rows_read_null(spark, tmp_path):
 def test_second_writer_cannot_commit_the_same_version(spark, tmp_path):
     table = table_with(spark, tmp_path, [order(1)])
     other = VersionedTable(spark, str(tmp_path / "orders"), O.PARTITION_COLUMNS)
-    other._load()[1] = {"version": 1, "operation": "X", "rows": 0, "columns": [], "segments": []}
+    schema = other.schema(0)
     O.cancel_small(table)
-    with pytest.raises(Exception):
-        other._commit(1, "WRITE", 1, O.BATCH1_COLUMNS, [])
+    with pytest.raises(Exception, match="already exists"):
+        other._commit(1, "WRITE", 1, schema, [])
 
 
 def test_partition_scan_reads_one_partition(spark, tmp_path):
