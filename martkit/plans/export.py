@@ -15,7 +15,7 @@ window functions run only on aggregated marts (countries x years), never on fact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.scalar import all_not_null, exact_sum, int_text, is_finite, number_text
@@ -304,6 +304,26 @@ def export_gold(silver: DataFrame, root: str) -> DataFrame:
     return spark.createDataFrame(report, "mart string, rows bigint, total_export_value double")
 
 
+def region_share(country_perf_with_region: DataFrame) -> DataFrame:
+    """Each country's share (percent) of its region's yearly total, ranked within the region
+    and year. Input: country totals per year with their Region; the window runs on those
+    aggregated rows (countries x years), not on facts."""
+    region_year = Window.partitionBy("Region", "Year")
+    return country_perf_with_region.select(
+        "Region", "Year", "Country_Name", "Country_Code", "Total_Export_Value",
+        F.sum(F.col("Total_Export_Value").cast("decimal(30,2)")).over(region_year).cast("double")
+        .alias("Region_Total"),
+    ).withColumn("Share_Percent", F.try_divide(F.col("Total_Export_Value"), F.col("Region_Total")) * 100.0) \
+        .withColumn("Rank_In_Region", F.dense_rank().over(region_year.orderBy(F.col("Total_Export_Value").desc()))
+                    .cast("int"))
+
+
+def country_region_totals(silver: DataFrame) -> DataFrame:
+    """Exact total per country and year, with the country's Region."""
+    return silver.groupBy("Region", "Country_Code", "Country_Name", "Year") \
+        .agg(exact_sum("Export_Value_USD").alias("Total_Export_Value"))
+
+
 # ---------------------------------------------------------------- KPIs
 
 
@@ -464,5 +484,9 @@ def top_region_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_region(region_performance(_silver_from(spark, folder)))
 
 
+def export_region_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    return region_share(country_region_totals(_silver_from(spark, folder)))
+
+
 def top_country_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_country(country_performance(_silver_from(spark, folder)))

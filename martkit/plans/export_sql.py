@@ -223,3 +223,22 @@ SELECT 'bronze' AS layer, table_name, rows FROM ({BRONZE_REPORT_SQL})
 UNION ALL SELECT 'silver', 'silver_exports', CAST(count(*) AS BIGINT) FROM ({SILVER_SQL})
 UNION ALL SELECT 'gold', mart, rows FROM ({GOLD_REPORT_SQL})
 """
+
+REGION_SHARE_SQL = f"""
+WITH silver AS ({SILVER_SQL}),
+c AS (
+  SELECT Region, Country_Code, Country_Name, Year,
+         CAST(sum(CAST(Export_Value_USD AS DECIMAL(20,2))) AS DOUBLE) AS Total_Export_Value
+  FROM silver GROUP BY Region, Country_Code, Country_Name, Year
+),
+r AS (
+  SELECT *, CAST(sum(CAST(Total_Export_Value AS DECIMAL(30,2))) OVER (PARTITION BY Region, Year) AS DOUBLE)
+              AS Region_Total
+  FROM c
+)
+SELECT Region, Year, Country_Name, Country_Code, Total_Export_Value, Region_Total,
+       Total_Export_Value / nullif(Region_Total, 0) * 100 AS Share_Percent,
+       CAST(dense_rank() OVER (PARTITION BY Region, Year ORDER BY Total_Export_Value DESC) AS INTEGER)
+         AS Rank_In_Region
+FROM r
+"""

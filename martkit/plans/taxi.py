@@ -56,6 +56,10 @@ def taxi_expectation_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return T.expectation_report(_trips(spark, folder))
 
 
+def taxi_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return T.late_arrivals(T.bronze_rows(_trips(spark, folder)))
+
+
 def taxi_first_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
     return T.first_weeks(T.weekly_stats(T.bronze_rows(_trips(spark, folder))))
 
@@ -97,6 +101,16 @@ FROM taxi_trips
 
 FIRST_WEEKS_SQL = f"SELECT * FROM ({WEEKLY_STATS_SQL}) ORDER BY week LIMIT 10"
 
+LATE_ARRIVALS_SQL = f"""
+SELECT date_trunc('week', tpep_pickup_datetime) AS week, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE arrived_at >= date_trunc('week', tpep_pickup_datetime) + INTERVAL 7 DAY)
+            AS BIGINT) AS late_trips,
+       avg(fare_amount) AS avg_fare,
+       avg(fare_amount) FILTER (WHERE arrived_at < date_trunc('week', tpep_pickup_datetime) + INTERVAL 7 DAY)
+         AS avg_fare_on_time
+FROM ({BRONZE_SQL}) GROUP BY 1
+"""
+
 REFRESH_SQL = f"""
 SELECT 'bronze_trips' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({BRONZE_SQL})
 UNION ALL SELECT 'silver_flagged_rides', count(*) FROM ({FLAGGED_SQL})

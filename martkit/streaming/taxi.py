@@ -37,6 +37,12 @@ def positive_distance() -> F.Column:
     return F.coalesce(F.col("trip_distance") > 0, F.lit(False))
 
 
+def keeps_positive_distance() -> F.Column:
+    """The constraint as a filter: NULL drops the row, and the plain comparison reaches the
+    Parquet scan as a pushed filter."""
+    return F.col("trip_distance") > 0
+
+
 def is_suspicious() -> F.Column:
     """(distance < 3 and fare > 30) or (same pickup and dropoff zone and fare > 40); a
     comparison with NULL never flags."""
@@ -49,7 +55,7 @@ def is_suspicious() -> F.Column:
 
 
 def bronze_rows(trips: DataFrame) -> DataFrame:
-    return trips.filter(positive_distance()).select(*[c.split()[0] for c in TRIP_SCHEMA.split(", ")])
+    return trips.filter(keeps_positive_distance()).select(*[c.split()[0] for c in TRIP_SCHEMA.split(", ")])
 
 
 def flag_rides(bronze: DataFrame) -> DataFrame:
@@ -74,6 +80,19 @@ def top_rides(flagged: DataFrame, weekly: DataFrame, k: int = 3) -> DataFrame:
     return joined.select(*FLAGGED_COLUMNS, "avg_fare", "avg_distance")
 
 
+def late_arrivals(bronze: DataFrame) -> DataFrame:
+    """Per pickup week: trips, trips that arrived after the week ended (Monday 00:00 of the
+    next week or later), the average fare over all trips and over the on-time trips only. The
+    difference shows how much a weekly figure published at the week's end moved afterwards."""
+    week = week_start("tpep_pickup_datetime")
+    late = F.col("arrived_at") >= week + F.expr("INTERVAL 7 DAYS")
+    return bronze.groupBy(week.alias("week")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.count_if(late).cast("bigint").alias("late_trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg(F.when(~late, F.col("fare_amount"))).alias("avg_fare_on_time"))
+
+
 def first_weeks(weekly: DataFrame, k: int = 10) -> DataFrame:
     return weekly.orderBy("week").limit(k)
 
@@ -111,7 +130,7 @@ def ingest_bronze(spark: SparkSession, source_dir: str, bronze_path: str, checkp
     trips = trip_stream(spark, source_dir, file_glob, max_files_per_trigger)
     observed = trips.observe(CONSTRAINT, F.count_if(positive_distance()).alias("kept_rows"),
                              F.count_if(~positive_distance()).alias("dropped_rows"))
-    query = (observed.filter(positive_distance())
+    query = (observed.filter(keeps_positive_distance())
              .writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(bronze_path))
     _run(query)

@@ -74,6 +74,8 @@ CASES = {
     "taxi_refresh": (taxi.taxi_refresh_job, taxi.REFRESH_SQL),
     "taxi_expectation_report": (taxi.taxi_expectation_report_job, taxi.EXPECTATION_REPORT_SQL),
     "taxi_first_weeks": (taxi.taxi_first_weeks_job, taxi.FIRST_WEEKS_SQL),
+    "export_region_share": (export.export_region_share_job, export_sql.REGION_SHARE_SQL),
+    "taxi_late_arrivals": (taxi.taxi_late_arrivals_job, taxi.LATE_ARRIVALS_SQL),
 }
 
 # Jobs that must refuse the odd folder's default day: its batches hold keys with two
