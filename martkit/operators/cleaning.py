@@ -78,3 +78,12 @@ def dedup_by_key(df: DataFrame, keys, keep_min) -> DataFrame:
     before the shuffle.
     """
     return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in keep_min])
+
+
+def union_by_name(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; a column missing from a table reads as
+    NULL there."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -38,3 +38,9 @@ def top_one_by_total(df: DataFrame, name_col: str, value_col: str, out_value: st
     totals = df.groupBy(name_col).agg(F.sum(F.col(value_col).cast("decimal(30,2)")).alias("_total"))
     best = top_k(totals, 1, [F.col("_total").desc(), F.col(name_col).asc()])
     return best.select(name_col, F.col("_total").cast("double").alias(out_value))
+
+
+def preview_rows(df: DataFrame, order_by, n: int = 5, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows in ``order_by`` order, as a top-n rather than a sort."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    return top_k(df, n, [c.desc() if last else c.asc() for c in cols])

@@ -57,3 +57,19 @@ def append_table(df: DataFrame, path: str, partition_by=None) -> str:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def create_typed_table(spark: SparkSession, name: str, ddl: str, path: str, partition_by=()) -> None:
+    """Register Parquet table ``name`` with declared column types at ``path`` in the session
+    catalog, if it does not exist yet. Loads then go through :func:`truncate_reload`, which
+    keeps the declared schema."""
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{parts} LOCATION '{path}'")
+
+
+def truncate_reload(df: DataFrame, name: str) -> None:
+    """Replace every row of catalog table ``name`` with ``df``, binding columns by the table's
+    declared order and types (ANSI casts: a value that does not fit fails the load)."""
+    target = df.sparkSession.table(name).schema
+    typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
+    typed.write.insertInto(name, overwrite=True)
