@@ -203,12 +203,13 @@ class VersionedTable:
         if not keys:
             self._commit(version, operation, prev["rows"], schema, prev["segments"])
             return version
-        before = Observation(f"before_{version}")
-        affected = current.filter(self.partition_key().isin(keys)) \
-            .observe(before, F.count(F.lit(1)).alias("rows"))
+        affected = current.filter(self.partition_key().isin(keys))
+        # An action, not an observation: a map stage re-run after a lost executor would count
+        # observed rows twice, while a count is exact (and reads only the touched partitions).
+        replaced = affected.count()
         path, rows = self._write_segment(change(affected).select(*prev["columns"]), version)
         segments = [{"path": s["path"], "skip": sorted(set(s.get("skip") or []) | set(keys))}
                     for s in prev["segments"]]
-        total = prev["rows"] - before.get["rows"] + rows
+        total = prev["rows"] - replaced + rows
         self._commit(version, operation, total, schema, segments + [{"path": path, "skip": []}])
         return version
