@@ -5,7 +5,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from compare import plan_text
 from martkit.operators.quality import duplicate_key_groups, duplicate_row_stats, null_counts
