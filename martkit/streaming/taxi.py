@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from martkit.functions.scalar import week_start
 from martkit.sources.tables import read_table_or_none
@@ -123,6 +124,31 @@ def _run(query) -> None:
         raise query.exception()
 
 
+class _ConstraintCounts(StreamingQueryListener):
+    """Collects the constraint counts of every finished micro-batch of one query."""
+
+    def __init__(self):
+        self.query_id = None
+        self.batches = {}
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        if self.query_id is not None and str(progress.id) != self.query_id:
+            return
+        metrics = (progress.observedMetrics or {}).get(CONSTRAINT)
+        if metrics is not None:
+            self.batches[progress.batchId] = (metrics["kept_rows"], metrics["dropped_rows"])
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+
 def ingest_bronze(spark: SparkSession, source_dir: str, bronze_path: str, checkpoint: str,
                   file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Append new source rows that satisfy the constraint to bronze; record per micro-batch how
@@ -130,23 +156,33 @@ def ingest_bronze(spark: SparkSession, source_dir: str, bronze_path: str, checkp
     trips = trip_stream(spark, source_dir, file_glob, max_files_per_trigger)
     observed = trips.observe(CONSTRAINT, F.count_if(positive_distance()).alias("kept_rows"),
                              F.count_if(~positive_distance()).alias("dropped_rows"))
-    query = (observed.filter(keeps_positive_distance())
-             .writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(bronze_path))
-    _run(query)
-    _record_expectations(spark, query, f"{bronze_path}_expectations")
+    listener = _ConstraintCounts()
+    spark.streams.addListener(listener)
+    try:
+        query = (observed.filter(keeps_positive_distance())
+                 .writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start(bronze_path))
+        listener.query_id = str(query.id)
+        _run(query)
+    finally:
+        spark.streams.removeListener(listener)
+    # Listener events arrive asynchronously; the query's own recent progress fills any gap.
+    counts = dict(listener.batches)
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(CONSTRAINT)
+        if metrics is not None:
+            counts.setdefault(progress.batchId, (metrics["kept_rows"], metrics["dropped_rows"]))
+    _record_expectations(spark, counts, f"{bronze_path}_expectations")
 
 
-def _record_expectations(spark: SparkSession, query, path: str) -> None:
+def _record_expectations(spark: SparkSession, counts: dict, path: str) -> None:
     """Store the constraint counts of each finished micro-batch, one folder per batch id, so
     recording a batch twice (after a restart) replaces rather than adds."""
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(CONSTRAINT) if progress.observedMetrics else None
-        if metrics is None:
-            continue
-        row = (progress.batchId, CONSTRAINT, metrics["kept_rows"], metrics["dropped_rows"])
-        spark.createDataFrame([row], EXPECTATION_SCHEMA).drop("batch_id").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/batch_id={progress.batchId}")
+    if not counts:
+        return
+    rows = [(batch_id, CONSTRAINT, kept, dropped) for batch_id, (kept, dropped) in sorted(counts.items())]
+    spark.createDataFrame(rows, EXPECTATION_SCHEMA).repartition(1).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def read_expectations(spark: SparkSession, bronze_path: str) -> DataFrame:
