@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
 
 from martkit.functions.scalar import week_start
 from martkit.sources.tables import read_table_or_none
@@ -124,54 +123,39 @@ def _run(query) -> None:
         raise query.exception()
 
 
-class _ConstraintCounts(StreamingQueryListener):
-    """Collects the constraint counts of every finished micro-batch of one query."""
-
-    def __init__(self):
-        self.query_id = None
-        self.batches = {}
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        progress = event.progress
-        if self.query_id is not None and str(progress.id) != self.query_id:
-            return
-        metrics = (progress.observedMetrics or {}).get(CONSTRAINT)
-        if metrics is not None:
-            self.batches[progress.batchId] = (metrics["kept_rows"], metrics["dropped_rows"])
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 def ingest_bronze(spark: SparkSession, source_dir: str, bronze_path: str, checkpoint: str,
-                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                  max_batches_per_refresh: int = 100_000) -> None:
     """Append new source rows that satisfy the constraint to bronze; record per micro-batch how
-    many rows passed and failed it (``<bronze_path>_expectations``)."""
+    many rows passed and failed it (``<bronze_path>_expectations``).
+
+    The counts come from the query's progress reports, which keep the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches; it is raised for this query so a
+    refresh of many micro-batches keeps every batch's counts.
+    """
     trips = trip_stream(spark, source_dir, file_glob, max_files_per_trigger)
     observed = trips.observe(CONSTRAINT, F.count_if(positive_distance()).alias("kept_rows"),
                              F.count_if(~positive_distance()).alias("dropped_rows"))
-    listener = _ConstraintCounts()
-    spark.streams.addListener(listener)
+    previous = spark.conf.get(PROGRESS_KEPT, None)
+    spark.conf.set(PROGRESS_KEPT, str(max_batches_per_refresh))
     try:
         query = (observed.filter(keeps_positive_distance())
                  .writeStream.format("parquet").option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start(bronze_path))
-        listener.query_id = str(query.id)
-        _run(query)
     finally:
-        spark.streams.removeListener(listener)
-    # Listener events arrive asynchronously; the query's own recent progress fills any gap.
-    counts = dict(listener.batches)
+        if previous is None:
+            spark.conf.unset(PROGRESS_KEPT)
+        else:
+            spark.conf.set(PROGRESS_KEPT, previous)
+    _run(query)
+    counts = {}
     for progress in query.recentProgress:
         metrics = (progress.observedMetrics or {}).get(CONSTRAINT)
         if metrics is not None:
-            counts.setdefault(progress.batchId, (metrics["kept_rows"], metrics["dropped_rows"]))
+            counts[progress.batchId] = (metrics["kept_rows"], metrics["dropped_rows"])
     _record_expectations(spark, counts, f"{bronze_path}_expectations")
 
 
@@ -205,17 +189,25 @@ def stream_flagged(spark: SparkSession, bronze_path: str, flagged_path: str, che
     _run(query)
 
 
-def stream_weekly(spark: SparkSession, bronze_path: str, weekly_path: str, checkpoint: str) -> None:
+def stream_weekly(spark: SparkSession, bronze_path: str, weekly_path: str, checkpoint: str,
+                  state_partitions: int = 2) -> None:
     """Keep weekly averages as a streaming aggregate without a watermark: every late trip still
-    updates its own week. State is one row per week. Each micro-batch emits the complete
-    table, which replaces the stored weekly table (idempotent on a replayed batch)."""
+    updates its own week. Rows are summed per week before the shuffle, and the state holds one
+    row per week, so ``state_partitions`` stays small (it is fixed in the checkpoint when the
+    query first starts). Each micro-batch emits the complete table, which replaces the stored
+    weekly table (idempotent on a replayed batch)."""
     agg = weekly_stats(bronze_stream(spark, bronze_path))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.select("week", "avg_fare", "avg_distance").coalesce(1).write.mode("overwrite").parquet(weekly_path)
 
-    query = (agg.writeStream.outputMode("complete").foreachBatch(replace)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (agg.writeStream.outputMode("complete").foreachBatch(replace)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     _run(query)
 
 
