@@ -46,13 +46,24 @@ def percent_change(current, previous) -> Column:
 
 
 def order_date(ts) -> Column:
-    """Calendar date of a timestamp in the session time zone (UTC for these jobs)."""
-    return F.to_date(_col(ts))
+    """UTC calendar date of a timestamp, whatever the session time zone (computed on epoch
+    seconds)."""
+    seconds = F.unix_seconds(_col(ts).cast("timestamp"))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+# 1970-01-05 00:00 UTC, the first Monday of the epoch, and the length of a week in seconds.
+FIRST_MONDAY_SECONDS = 4 * 86400
+WEEK_SECONDS = 7 * 86400
 
 
 def week_start(ts) -> Column:
-    """Monday 00:00 of the week holding ``ts``, as a timestamp."""
-    return F.date_trunc("week", _col(ts))
+    """Monday 00:00 UTC of the week holding ``ts``, as a timestamp, whatever the session time
+    zone (computed on epoch seconds)."""
+    seconds = F.unix_seconds(_col(ts).cast("timestamp"))
+    start = F.floor((seconds - F.lit(FIRST_MONDAY_SECONDS)) / F.lit(WEEK_SECONDS)) * F.lit(WEEK_SECONDS) \
+        + F.lit(FIRST_MONDAY_SECONDS)
+    return F.timestamp_seconds(start)
 
 
 def to_utc(ts, source_tz: str = "UTC") -> Column:

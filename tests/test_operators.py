@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from martkit.functions.scalar import amount_usd, currency_mismatch_flag, percent_change, to_utc, week_start
+from martkit.functions.scalar import (
+    amount_usd, currency_mismatch_flag, order_date, percent_change, to_utc, week_start)
 from martkit.operators.cleaning import (
     cast_columns, dedup_by_key, drop_null_required, fill_null_constant, fill_null_mean, filter_lower_bound,
     project_columns)
@@ -43,3 +44,14 @@ def test_scalar_builders(spark):
     assert str(row["w"]) == "2025-01-06 00:00:00"
     assert str(row["eur"]) == "0.05" and row["null_flag"] is False
     assert str(row["ist"]) == "2025-01-01 06:30:00"
+
+
+def test_dates_and_weeks_do_not_follow_the_session_zone(spark):
+    df = spark.sql("SELECT timestamp'2025-01-05 23:59:59' AS t UNION ALL SELECT timestamp'2025-01-06 02:30:00'")
+    utc = [(r[0], r[1]) for r in df.select(F.unix_seconds(week_start("t")), order_date("t")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [(r[0], r[1]) for r in df.select(F.unix_seconds(week_start("t")), order_date("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
