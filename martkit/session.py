@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -40,6 +42,24 @@ def build_session(master: str | None = None, app_name: str = "martkit",
     return spark
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which need it to run functions defined in it.
+
+    Spark distributes the archive, so the package need not be installed on the workers.
+    """
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="martkit-"), os.path.basename(package))
+    spark.sparkContext.addPyFile(shutil.make_archive(
+        archive, "zip", root_dir=os.path.dirname(package), base_dir=os.path.basename(package)))
+    _shipped.add(application)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
