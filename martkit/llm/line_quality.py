@@ -73,7 +73,7 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", l
                     most_repeated: float = 0.5) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
-    Returns ``doc`` (the whole input row as a struct, so extra columns never clash), the counts
+    Returns ``doc`` (the input row without its text, as a struct, so extra columns never clash), the counts
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, ``base_failed`` (fewer than
     ``least_words`` words, or more than ``most_repeated`` of them in repeated windows), ``left_share``
     (the part of the text left without its host's common lines, see :func:`common_lines`) and
@@ -83,7 +83,8 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", l
     each get a result.
     """
     content = "text_"
-    rows = docs.select(F.struct("*").alias("doc"), F.col(host).alias("host_"), F.coalesce(text, F.lit("")).alias(content))
+    others = [F.col(c) for c in docs.columns if c.lower() != text.lower()]
+    rows = docs.select(F.struct(*others).alias("doc"), F.col(host).alias("host_"), F.coalesce(text, F.lit("")).alias(content))
     common = common_lines(rows, "host_", content, least_docs, share)
     measured = text_measures(rows.withColumn("row", F.monotonically_increasing_id()), content)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
