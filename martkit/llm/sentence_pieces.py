@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,9 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁".encode()
 # Encoded words kept by a worker; the store is emptied when full.
-STORED_WORDS = 400_000
+STORED_WORDS = 250_000
+# Texts whose pieces are handed over at a time.
+SLICE_ROWS = 500
 # Ways to cut text into words, finest first. The first parts letters from everything else.
 WORDS = ("▁*[^\\W\\d_²³¹]+|▁*(?:[\\d_²³¹]|[^\\w▁])+|▁+", "▁*[^▁]+|▁+")
 # SentencePiece piece types.
@@ -143,19 +147,16 @@ class PieceCodec:
         origin = origin.astype(np.int32)
         return ids, origin[ends - sizes], origin[ends]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.decoder.decode(ids.tolist())
-
-
-_codecs: dict[bytes, PieceCodec] = {}
-
 
+@lru_cache(maxsize=1)
 def _codec(model: bytes) -> PieceCodec:
     """The worker's codec for a model, built once."""
-    if model not in _codecs:
-        _codecs.clear()
-        _codecs[model] = PieceCodec(model)
-    return _codecs[model]
+    return PieceCodec(model)
+
+
+@lru_cache(maxsize=1)
+def _decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
 def encode_column(text: Column | str, model: bytes, ends: bool = True) -> Column:
@@ -165,19 +166,21 @@ def encode_column(text: Column | str, model: bytes, ends: bool = True) -> Column
     and end ids are added as empty pieces at either side. Null texts are encoded as empty ones.
     """
     @F.arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
-    def of(texts: pa.Array) -> pa.Array:
-        codec, found = _codec(model), []
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(model)
         first, last = codec.decoder.bos_id(), codec.decoder.eos_id()
-        for text in texts.cast(pa.binary()):
-            source = text.as_py() or b""
-            row = codec.encode(source)
-            if ends:
-                row = [np.concatenate(([a], x, [b])) for x, a, b in zip(row, (first, 0, 0), (last, *[len(source)] * 2))]
-                row[2][0] = 0
-                row[1][-1] = len(source)
-            found.append(row)
-        return pa.StructArray.from_arrays([_lists([row[k] for row in found]) for k in range(3)],
-                                          names=["ids", "starts", "ends"])
+        for texts in batches:
+            for begin in range(0, len(texts), SLICE_ROWS):
+                found = []
+                for text in texts.slice(begin, SLICE_ROWS).cast(pa.binary()):
+                    source = text.as_py() or b""
+                    row, size = codec.encode(source), len(source)
+                    if ends:
+                        row = [np.concatenate(([a], x, [b]), dtype=np.int32)
+                               for x, a, b in zip(row, (first, 0, 0), (last, size, size))]
+                    found.append(row)
+                yield pa.StructArray.from_arrays([_lists([row[k] for row in found]) for k in range(3)],
+                                                 names=["ids", "starts", "ends"])
     return of(text)
 
 
@@ -190,8 +193,8 @@ def decode_column(ids: Column | str, model: bytes) -> Column:
     """Column of texts that the model spells from arrays of ids; null ids give an empty text."""
     @F.arrow_udf("string")
     def of(rows: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array([codec.decode(r.values.to_numpy()) if r.is_valid else "" for r in rows], pa.string())
+        decode = _decoder(model).decode
+        return pa.array([decode(r.values.to_pylist()) if r.is_valid else "" for r in rows], pa.string())
     return of(ids)
 
 
