@@ -57,7 +57,7 @@ class LetterModel:
             reached: dict[tuple, tuple] = {}
             for (first, second), (score, text) in best.items():
                 for letter in choices:
-                    code = ord(letter) - 97
+                    code = LETTERS.find(letter) % SYMBOLS  # a sign that is no letter counts as an edge
                     a, b, total = first, second, score
                     for copy in range(1, min(length, 2) + 1):
                         total += self.logs[a][b][code]
