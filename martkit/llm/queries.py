@@ -127,9 +127,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn from the labelled documents outside the held-out fifth."""
-    texts = docs.select("doc_id", "text")
-    labelled = texts.where(fold("doc_id", 5) != 0).join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.train_toxicity_model(texts, labelled)
+    return toxicity.train_toxicity_model(docs, labels.where(fold("doc_id", 5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.sparse_logistic import SparseLogistic
+from martkit.session import shared_dir
 
 SAMPLE_ROWS = 12_000
 # Letters that digits and signs stand for in disguised words.
@@ -19,7 +20,9 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = len(LETTERS) + 1  # the last one is anything else, which also bounds words
-STORED_WORDS = 300_000
+STORED_WORDS = 150_000
+# Distinct words counted by a task before it hands the counts over.
+COUNTED_WORDS = 100_000
 LONGEST_DISGUISE = 32
 SPACED = re.compile(r"(?<!\S)\S(?:[^\S\n]\S){3,}(?!\S)")
 _CODES = np.full(256, SYMBOLS - 1, dtype=np.int64)
@@ -156,16 +159,22 @@ def word_evidence(labelled: DataFrame, letters: LetterModel, least_rows: int = 3
     """
     model = ToxicityModel(letters, {})
 
+    def counted(found):
+        parts = list(found[0].keys() | found[1].keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts, pa.string()), pa.array([found[1][p] for p in parts], pa.int64()),
+             pa.array([found[0][p] for p in parts], pa.int64())], names=["part", "toxic", "clean"])
+
     def count(batches):
         found = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1)):
                 words = set(model.restore(text.as_py() or "").split())
                 found[toxic.as_py()].update({part for word in words for part in parts_of(word)})
-        parts = list(found[0] | found[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(parts, pa.string()), pa.array([found[1][p] for p in parts], pa.int64()),
-             pa.array([found[0][p] for p in parts], pa.int64())], names=["part", "toxic", "clean"])
+                if len(found[0]) + len(found[1]) > COUNTED_WORDS:
+                    yield counted(found)
+                    found = {0: Counter(), 1: Counter()}
+        yield counted(found)
 
     rows = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
     weight = F.log((F.col("toxic") + 0.5) / (rows.toxic + 1)) - F.log((F.col("clean") + 0.5) / (rows.clean + 1))
@@ -176,20 +185,22 @@ def word_evidence(labelled: DataFrame, letters: LetterModel, least_rows: int = 3
     return {row.part: row.weight for row in found.collect()}
 
 
-def train_toxicity_model(texts: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text",
+def train_toxicity_model(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                          toxic: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn letter statistics from all of ``texts`` and toxic words from ``labelled``.
+    """Learn letter statistics from all of ``texts`` and toxic words from those with ``labels``.
 
-    At most ``sample_rows`` labelled rows, drawn by a hash of the key, fit the classifier. One half
-    of them gives the toxic words, the other half the score's dependence on how many there are. Rows
-    with a null text or label are not learned from; without a label of either kind the model scores
-    every text 0.
+    At most ``sample_rows`` labels, drawn by a hash of the key, fit the classifier. One half of
+    their texts gives the toxic words, the other half the score's dependence on how many there are.
+    Null texts and labels are not learned from, other columns are ignored, and without a label of
+    either kind the model scores every text 0.
     """
+    shared_dir(texts.sparkSession)
     letters = LetterModel(letter_counts(texts.select(text)))
-    drawn = (labelled.where(F.col(text).isNotNull() & F.col(toxic).isNotNull())
-             .select(F.col(key).alias("key"), F.xxhash64(key).alias("draw")).orderBy("draw", "key").limit(sample_rows))
-    sample = (labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).alias("toxic"))
-              .join(F.broadcast(drawn), "key"))
+    drawn = (labels.where(F.col(toxic).isNotNull())
+             .select(F.col(key).alias("key"), F.col(toxic).alias("toxic"), F.xxhash64(key).alias("draw"))
+             .orderBy("draw", "key").limit(sample_rows))
+    sample = (texts.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+              .join(F.broadcast(drawn), "key").checkpoint())
     model = ToxicityModel(letters, {})
     if sample.agg(F.countDistinct("toxic")).first()[0] < 2:
         return model
