@@ -19,8 +19,10 @@ def int_text(c) -> Column:
 
 
 def number_text(c) -> Column:
-    """Double read from text after trimming spaces; NULL when the text is not a number."""
-    return F.trim(_col(c)).try_cast("double")
+    """Double read from decimal text after trimming spaces; NULL for anything else, type suffixes
+    such as ``12.5d`` included."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def is_finite(c) -> Column:

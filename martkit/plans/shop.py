@@ -40,7 +40,6 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_ORDERS = "fact_orders"
 GATES_TABLE = "quality_gates"
-REJECTED_DAYS = "rejected_days"
 
 DEFAULT_DAY = "2025-02-03"
 DEFAULT_FIRST = "2025-01-01"
@@ -162,22 +161,24 @@ def fact_orders_for_day(staged: DataFrame, day) -> DataFrame:
     return to_facts(lines.withColumn("load_date", _day(day)))
 
 
-def backfill_facts(orders: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST):
+def backfill_facts(orders: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
     """Fact rows that daily fact loads of ``first``..``last`` in date order would leave: each
-    order keeps the row of its latest load date. A day whose batch has an order id with two
-    different lines fails as a daily load does, so it contributes nothing.
+    order keeps the row of its latest load date.
 
-    Returns ``(facts, rejected_days)``.
+    Lines are compared once their timestamps are parsed. If an order id has two different lines on
+    a day, or none, the whole range fails and the error names the days, as each daily load would.
     """
-    lines = orders.filter(F.col("load_date").between(_day(first), _day(last)) & (F.col("quantity") > 0)) \
-        .select(*ORDER_COLUMNS, "load_date").distinct()
+    in_range = F.col("load_date").between(_day(first), _day(last)) & (F.col("quantity") > 0)
+    lines = staged_orders(orders.filter(in_range)).distinct()
     per_key = lines.groupBy("order_id", "load_date").agg(F.count(F.lit(1)).alias("_n"))
-    rejected = per_key.filter((F.col("_n") > 1) | F.col("order_id").isNull()).select("load_date").distinct()
-    # Rejected days are at most one row per calendar day in the range.
-    kept = lines.join(F.broadcast(rejected), "load_date", "left_anti")
-    latest = kept.withColumn("_latest", F.max("load_date").over(Window.partitionBy("order_id"))) \
+    # At most one row per calendar day of the range.
+    broken = per_key.filter((F.col("_n") > 1) | F.col("order_id").isNull()).select("load_date").distinct().collect()
+    if broken:
+        days = ", ".join(sorted(str(r["load_date"]) for r in broken))
+        raise KeyViolationError(f"order ids missing or with different lines on: {days}")
+    latest = lines.withColumn("_latest", F.max("load_date").over(Window.partitionBy("order_id"))) \
         .filter(F.col("load_date") == F.col("_latest")).drop("_latest")
-    return to_facts(staged_orders(latest)), rejected
+    return to_facts(latest)
 
 
 def _existing_facts(spark: SparkSession, path: str) -> DataFrame | None:
@@ -331,6 +332,25 @@ def primary_key_check(customers: DataFrame) -> DataFrame:
     return per_day.withColumn("passed", (F.col("null_ids") == 0) & (F.col("conflicting_ids") == 0))
 
 
+def customer_changes(customers: DataFrame) -> DataFrame:
+    """Customers whose email or country differs between landing days, with all their values.
+
+    Values are compared trimmed and in lower case; blank ones are no value. Some two days differ
+    exactly when at least two days have a value and at least two values occur. Lines are first
+    reduced to one row per customer and day.
+    """
+    fields = {"email": "emails", "country": "countries"}
+    clean = {f: F.lower(F.trim(F.col(f))) for f in fields}
+    lines = customers.select("customer_id", "load_date", *[F.when(v != "", v).alias(f) for f, v in clean.items()])
+    daily = lines.groupBy("customer_id", "load_date").agg(*[F.collect_set(f).alias(f) for f in fields])
+    days = {f: F.count_if(F.size(f) > 0) for f in fields}
+    values = {f: F.array_sort(F.array_distinct(F.flatten(F.collect_list(f)))) for f in fields}
+    found = daily.groupBy("customer_id").agg(
+        *[((days[f] > 1) & (F.size(values[f]) > 1)).alias(f"{f}_changed") for f in fields],
+        *[values[f].alias(name) for f, name in fields.items()])
+    return found.filter("email_changed OR country_changed")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -368,11 +388,14 @@ def daily_load(customers: DataFrame, products: DataFrame, orders: DataFrame, day
 def backfill(customers: DataFrame, products: DataFrame, orders: DataFrame, root: str,
              first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
     """Load ``first``..``last`` in one job: the fact table daily loads would leave (partitioned
-    by order_date), dimensions from the last date, and the list of rejected days. Orders of
+    by order_date) and dimensions from the last date. All keys are checked before anything is
+    written, and a failed check names the days. Orders of
     the range already in the table under an earlier date move to their new date; ids loaded
     under a date after ``last`` keep that row. Rerunning the range changes nothing."""
     spark = orders.sparkSession
-    facts, rejected = backfill_facts(orders, first, last)
+    facts = backfill_facts(orders, first, last)
+    for feed, columns, key in ((customers, CUSTOMER_COLUMNS, "customer_id"), (products, PRODUCT_COLUMNS, "product_id")):
+        check_key(dimension_rows(day_batch(feed, last), columns), key, f"dimension rows of {last}")
     fact_path = f"{root}/{FACT_ORDERS}"
     existing = _existing_facts(spark, fact_path)
     dates = [dt.date.fromisoformat(str(first)) + dt.timedelta(days=i)
@@ -390,7 +413,6 @@ def backfill(customers: DataFrame, products: DataFrame, orders: DataFrame, root:
             contents = contents.unionByName(kept)
             dates = dates + touched
     overwrite_partitions(contents, fact_path, dates, work_dir(spark, "shop-staging"))
-    overwrite_table(rejected, root, REJECTED_DAYS)
     refresh_dimension(day_batch(customers, last), CUSTOMER_COLUMNS, "customer_id", root, DIM_CUSTOMERS)
     refresh_dimension(day_batch(products, last), PRODUCT_COLUMNS, "product_id", root, DIM_PRODUCTS)
     return spark.read.schema(FACT_SCHEMA).parquet(fact_path)
@@ -438,7 +460,7 @@ def shop_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill_facts(read_input(spark, folder, "landing_orders"))[0]
+    return backfill_facts(read_input(spark, folder, "landing_orders"))
 
 
 def shop_quality_gates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,6 +469,10 @@ def shop_quality_gates_job(spark: SparkSession, folder: str) -> DataFrame:
                                                                     CUSTOMER_COLUMNS), DEFAULT_GATE_DAY)
 
 
+def shop_customer_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_changes(read_input(spark, folder, "landing_customers"))
+
+
 def shop_landing_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
     return landing_completeness(*load_feeds(spark, folder))
 
@@ -609,3 +635,19 @@ per_day AS (
 )
 SELECT *, null_ids = 0 AND conflicting_ids = 0 AS passed FROM per_day
 """
+
+CUSTOMER_CHANGES_SQL = """
+WITH v AS (
+  SELECT customer_id, load_date, nullif(lower(trim(email)), '') AS email, nullif(lower(trim(country)), '') AS country
+  FROM landing_customers
+), c AS (
+  SELECT a.customer_id, coalesce(bool_or(a.email <> b.email), false) AS email_changed,
+         coalesce(bool_or(a.country <> b.country), false) AS country_changed
+  FROM v a JOIN v b ON a.customer_id IS NOT DISTINCT FROM b.customer_id AND a.load_date < b.load_date GROUP BY 1
+)
+SELECT c.*, coalesce((SELECT list(DISTINCT email ORDER BY email) FROM v WHERE v.customer_id = c.customer_id
+                      AND email IS NOT NULL), []) AS emails,
+       coalesce((SELECT list(DISTINCT country ORDER BY country) FROM v WHERE v.customer_id = c.customer_id
+                 AND country IS NOT NULL), []) AS countries
+FROM c WHERE email_changed OR country_changed
+"""

@@ -64,12 +64,14 @@ class VersionedTable:
                            for r in rows}
         return self._cache
 
-    def history(self) -> DataFrame:
-        """One row per version: version, operation, rows (read from the stored manifests)."""
+    def history(self, version: int | None = None) -> DataFrame:
+        """One row per version, or only that of ``version``: version, operation, rows (read from
+        the stored manifests)."""
         m = self._manifests()
         if m is None:
             return self.spark.createDataFrame([], "version int, operation string, rows bigint")
-        return m.select("version", "operation", "rows")
+        rows = m.select("version", "operation", "rows")
+        return rows if version is None else rows.filter(F.col("version") == version)
 
     def _manifest(self, version: int | None):
         known = self._load()

@@ -85,7 +85,7 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     next week or later), the average fare over all trips and over the on-time trips only. The
     difference shows how much a weekly figure published at the week's end moved afterwards."""
     week = week_start("tpep_pickup_datetime")
-    late = F.col("arrived_at") >= week + F.expr("INTERVAL 7 DAYS")
+    late = F.col("arrived_at") >= week + F.expr("INTERVAL 168 HOURS")  # not days, which follow the session's clock changes
     return bronze.groupBy(week.alias("week")).agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
         F.count_if(late).cast("bigint").alias("late_trips"),
@@ -110,8 +110,8 @@ def expectation_report(trips: DataFrame) -> DataFrame:
 def trip_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip files landing in ``source_dir`` (those matching ``file_glob``), read as a stream in
-    file-arrival order."""
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", file_glob)
+    file-arrival order. Files count however old their modification time is."""
+    reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", file_glob).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -123,57 +123,32 @@ def _run(query) -> None:
         raise query.exception()
 
 
-PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
-
-
 def ingest_bronze(spark: SparkSession, source_dir: str, bronze_path: str, checkpoint: str,
-                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                  max_batches_per_refresh: int = 100_000) -> None:
-    """Append new source rows that satisfy the constraint to bronze; record per micro-batch how
-    many rows passed and failed it (``<bronze_path>_expectations``).
-
-    The counts come from the query's progress reports, which keep the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches; it is raised for this query so a
-    refresh of many micro-batches keeps every batch's counts.
+                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+    """Append new source rows that satisfy the constraint to bronze, and record how many rows
+    passed and failed it (``<bronze_path>_expectations``).
+
+    The counts come from a second stream over the same files with a checkpoint of its own, so they
+    cover every row however many batches or restarts it takes.
     """
     trips = trip_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    observed = trips.observe(CONSTRAINT, F.count_if(positive_distance()).alias("kept_rows"),
-                             F.count_if(~positive_distance()).alias("dropped_rows"))
-    previous = spark.conf.get(PROGRESS_KEPT, None)
-    spark.conf.set(PROGRESS_KEPT, str(max_batches_per_refresh))
-    try:
-        query = (observed.filter(keeps_positive_distance())
-                 .writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start(bronze_path))
-    finally:
-        if previous is None:
-            spark.conf.unset(PROGRESS_KEPT)
-        else:
-            spark.conf.set(PROGRESS_KEPT, previous)
-    _run(query)
-    counts = {}
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(CONSTRAINT)
-        if metrics is not None:
-            counts[progress.batchId] = (metrics["kept_rows"], metrics["dropped_rows"])
-    _record_expectations(spark, counts, f"{bronze_path}_expectations")
+    _run(trips.filter(keeps_positive_distance())
+         .writeStream.format("parquet").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(bronze_path))
 
+    def record(batch: DataFrame, batch_id: int) -> None:
+        # One folder per batch: a batch that runs again replaces its counts.
+        expectation_report(batch).write.mode("overwrite").parquet(f"{bronze_path}_expectations/batch_id={batch_id}")
 
-def _record_expectations(spark: SparkSession, counts: dict, path: str) -> None:
-    """Store the constraint counts of each finished micro-batch, one folder per batch id, so
-    recording a batch twice (after a restart) replaces rather than adds."""
-    if not counts:
-        return
-    rows = [(batch_id, CONSTRAINT, kept, dropped) for batch_id, (kept, dropped) in sorted(counts.items())]
-    spark.createDataFrame(rows, EXPECTATION_SCHEMA).repartition(1).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    _run(trips.select("trip_distance").writeStream.foreachBatch(record)
+         .option("checkpointLocation", f"{checkpoint}_counts").trigger(availableNow=True).start())
 
 
 def read_expectations(spark: SparkSession, bronze_path: str) -> DataFrame:
     df = read_table_or_none(spark, f"{bronze_path}_expectations")
     if df is None:
         return spark.createDataFrame([], EXPECTATION_SCHEMA)
-    return df.select("batch_id", "constraint_name", "kept_rows", "dropped_rows")
+    return df.select(F.col("batch_id").cast("bigint"), "constraint_name", "kept_rows", "dropped_rows")
 
 
 def bronze_stream(spark: SparkSession, bronze_path: str) -> DataFrame:

@@ -79,19 +79,21 @@ def test_failed_dimension_check_keeps_previous_dimension(spark, tmp_path):
 
 
 def test_backfill_equals_successive_daily_loads_and_reruns_unchanged(spark, tmp_path):
-    rows = [o(1, 1), o(2, 1), o(1, 3, status="DELIVERED"), o(3, 2), o(4, 2), o(4, 2, status="PAID"),
-            o(5, 3, qty=0)]
-    customers, products, orders = feeds(spark, rows)
+    rows = [o(1, 1), o(2, 1), o(1, 3, status="DELIVERED"), o(3, 2), o(4, 2), o(5, 3, qty=0)]
     root = str(tmp_path / "bf")
+    # Day 2 holds two different lines for order 4, so nothing of the range is loaded.
+    customers, products, orders = feeds(spark, [*rows, o(4, 2, status="PAID")])
+    with pytest.raises(shop.KeyViolationError, match=str(d(2))):
+        shop.backfill(customers, products, orders, root, d(1), d(3))
+    assert not (tmp_path / "bf").exists()
+    customers, products, orders = feeds(spark, rows)
     first = facts_of(shop.backfill(customers, products, orders, root, d(1), d(3)))
-    # Day 2 holds two different lines for order 4, so that day loads nothing.
-    assert first == [(1, d(3), "DELIVERED"), (2, d(1), "PLACED")]
-    assert [r["load_date"] for r in spark.read.parquet(f"{root}/{shop.REJECTED_DAYS}").collect()] == [d(2)]
+    assert first == [(1, d(3), "DELIVERED"), (2, d(1), "PLACED"), (3, d(2), "PLACED"), (4, d(2), "PLACED")]
     again = facts_of(shop.backfill(customers, products, orders, root, d(1), d(3)))
     assert again == first
     daily_root = str(tmp_path / "daily")
     path = f"{daily_root}/{shop.FACT_ORDERS}"
-    for day in (1, 3):
+    for day in (1, 2, 3):
         batch = shop.fact_orders_for_day(shop.staged_orders(shop.day_batch(orders, d(day))), d(day))
         shop.load_day_facts(batch, path, d(day), str(tmp_path / f"s{day}"), supersede_earlier=True)
     assert facts_of(spark.read.schema(shop.FACT_SCHEMA).parquet(path)) == first
@@ -145,3 +147,12 @@ def test_primary_key_check_flags_conflicting_days(spark):
     got = {r["load_date"]: (r["rows"], r["distinct_rows"], r["null_ids"], r["conflicting_ids"], r["passed"])
            for r in shop.primary_key_check(spark.createDataFrame(rows, CUSTOMER_SCHEMA)).collect()}
     assert got == {d(1): (2, 1, 0, 0, True), d(2): (3, 3, 1, 1, False)}
+
+
+def test_customer_changes_between_days_only(spark):
+    row = lambda key, email, country, day: (key, "A", "B", email, d(1), country, d(day))
+    rows = [row(1, "a@x.test", "IN", 1), row(1, " A@x.test ", "in", 2),                                # spelling only
+            row(2, "a@x.test", "IN", 1), row(2, "b@x.test", "IN", 1), row(2, None, " ", 2),             # within one day
+            row(3, "a@x.test", None, 1), row(3, "b@x.test", "DE", 2), row(3, "a@x.test", "DE", 3)]      # there and back
+    found = shop.customer_changes(spark.createDataFrame(rows, CUSTOMER_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [(3, True, False, ["a@x.test", "b@x.test"], ["de"])]

@@ -59,6 +59,7 @@ CASES = {
     "shop_daily_load": (shop.shop_daily_load_job, shop.DAILY_LOAD_SQL),
     "shop_backfill": (shop.shop_backfill_job, shop.BACKFILL_SQL),
     "shop_quality_gates": (shop.shop_quality_gates_job, shop.QUALITY_GATES_SQL),
+    "shop_customer_changes": (shop.shop_customer_changes_job, shop.CUSTOMER_CHANGES_SQL),
     "shop_landing_completeness": (shop.shop_landing_completeness_job, shop.LANDING_COMPLETENESS_SQL),
     "shop_order_volume": (shop.shop_order_volume_job, shop.ORDER_VOLUME_SQL),
     "shop_primary_key_check": (shop.shop_primary_key_check_job, shop.PRIMARY_KEY_CHECK_SQL),
@@ -80,7 +81,9 @@ CASES = {
 
 # Jobs that must refuse the odd folder's default day: its batches hold keys with two
 # different rows, and these jobs fail before writing in that case.
-FAIL_ON_ODD = {"shop_dim_products", "shop_fact_orders", "shop_daily_load", "shop_replace_day"}
+FAIL_ON_ODD = {"shop_dim_products", "shop_fact_orders", "shop_daily_load", "shop_replace_day", "shop_backfill",
+               "shop_quality_gates", "shop_order_volume", "shop_null_key_check", "shop_daily_revenue",
+               "shop_currency_mismatch_report"}
 
 # The lifecycle replays are slow; one scale is enough for them.
 LIFECYCLE = {"orders_history", "orders_post_change_checks", "orders_version_read"}

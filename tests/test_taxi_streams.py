@@ -102,3 +102,23 @@ def test_top_rides_break_fare_ties_by_pickup(spark):
     got = [r["tpep_pickup_datetime"].hour for r in top.collect()]
     assert sorted(got) == [6, 7, 8]
     assert all(r["avg_fare"] is not None for r in top.collect())
+
+
+def test_old_files_and_many_batches_lose_nothing(spark, tmp_path):
+    source, root = tmp_path / "landing", str(tmp_path / "tables")
+    land(spark, str(source), "a", FIRST)
+    T.ingest_bronze(spark, str(source), f"{root}/b", f"{root}/ck")
+    land(spark, str(source), "b", SECOND)
+    old = os.path.getmtime(source / "a.parquet") - 30 * 86400
+    os.utime(source / "b.parquet", (old, old))
+    (source / "c.parquet").write_bytes(b"made up for this test: not a table")
+    try:
+        T.ingest_bronze(spark, str(source), f"{root}/b", f"{root}/ck", max_files_per_trigger=1)
+    except Exception:  # the broken file stops this refresh
+        pass
+    land(spark, str(source), "c", FIRST)
+    T.ingest_bronze(spark, str(source), f"{root}/b", f"{root}/ck", max_files_per_trigger=1)
+    bronze, _, _, _ = batch_tables(spark, FIRST + SECOND + FIRST)
+    assert rows_of(T.read_sink(spark, f"{root}/b", T.TRIP_SCHEMA)) == rows_of(bronze)
+    totals = T.read_expectations(spark, f"{root}/b").groupBy().sum("kept_rows", "dropped_rows").first()
+    assert tuple(totals) == (bronze.count(), len(FIRST + SECOND + FIRST) - bronze.count())
