@@ -48,11 +48,11 @@ def _one_line(value: str) -> str:
     return "".join(c if c > " " and c != "\x7f" else f"%{ord(c):02X}" for c in value)
 
 
-def write_archive(records: DataFrame, path: str) -> None:
+def write_archive(records: DataFrame, path: str, packed: bool = False) -> None:
     """Write records with the columns of ``RECORD`` and ``payload`` (binary) as gzip archives.
 
     Responses need a payload, from which size and digest are taken; a null payload is an empty one.
-    Revisit records bring both. Spark's own writer commits the files, so a lost task is written
+    Revisit records bring both. With ``packed``, payloads come compressed by zlib. Spark's own writer commits the files, so a lost task is written
     again without leaving parts behind.
     """
     names = [field.split()[0] for field in RECORD.split(", ")]
@@ -63,7 +63,7 @@ def write_archive(records: DataFrame, path: str) -> None:
         for row, payload in zip(rows, payloads):
             record, content = row.as_py(), payload.as_py()
             if record["type"] == "response":
-                content = content or b""
+                content = zlib.decompress(content) if packed and content else content or b""
                 record |= {"size": len(content), "digest": f"sha1:{payload_digest(content)}"}
             out.append(record_member(record, content))
         return pa.array(out, pa.binary())
@@ -87,10 +87,11 @@ def records_in(archive: bytes):
             yield fields, head, payload
 
 
-def read_archive(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, payloads: bool = False, packed: bool = False) -> DataFrame:
     """Records of all archives in a folder, with the columns of ``RECORD`` and, if asked, ``payload``.
 
-    ``key`` is the number in record ids that :func:`archive_pages` made, else null.
+    ``key`` is the number in record ids that :func:`archive_pages` made, else null. With ``packed``,
+    payloads are compressed by zlib, for tables that are shuffled before they are written again.
     """
     schema = RECORD + (", payload binary" if payloads else "")
     names = [field.split()[0] for field in schema.split(", ")]
@@ -105,6 +106,8 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = False) -> Data
                     size = int(head.lower().partition(b"content-length:")[2].split(b"\r\n")[0] or len(payload))
                     values = [size if field is None else fields.get(field) for field in FIELDS]
                     rows.append(dict(zip(names, [record_key(fields["WARC-Record-ID"]), *values, payload])))
+                    if packed:
+                        rows[-1]["payload"] = zlib.compress(payload, 1)
                     held += len(payload) if payloads else 0
                     if len(rows) == 5000 or held > 1 << 24:
                         yield pa.RecordBatch.from_pylist(rows, arrow)
@@ -147,6 +150,6 @@ def resolve_revisits(spark: SparkSession, source: str, target: str, least_bytes:
                 .withColumns({"type": F.lit("revisit"), "refers_to": F.col("kept.id"), "refers_to_uri": F.col("kept.uri"),
                               "refers_to_date": F.col("kept.date"), "payload": F.lit(None).cast("binary")})
                 .drop("group", "kept"))
-    responses = read_archive(spark, source, payloads=True).join(kept.select(F.col("kept.id").alias("id")), "id", "left_semi")
-    write_archive(responses.unionByName(revisits), target)
+    responses = read_archive(spark, source, payloads=True, packed=True).join(kept.select(F.col("kept.id").alias("id")), "id", "left_semi")
+    write_archive(responses.unionByName(revisits), target, packed=True)
     return read_archive(spark, target)
