@@ -4,10 +4,14 @@ DataFrame -> DataFrame steps; the caller commits the result as a new table versi
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.sources.tables import stored
+
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -23,12 +27,10 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     return keys.orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key)).limit(n)
 
 
-def key_list(keys: DataFrame, key: str, max_broadcast_keys: int = 1_000_000) -> DataFrame:
-    """The distinct keys as a join side: hinted for broadcast only after a bounded count shows
-    at most ``max_broadcast_keys`` of them; a longer list is left to a shuffle join."""
-    distinct = keys.select(F.col(key).alias("_key")).distinct()
-    small = distinct.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys
-    return F.broadcast(distinct) if small else distinct
+def key_list(keys: DataFrame, key: str) -> DataFrame:
+    """The distinct keys as a join side, stored once so that a drawn sample is drawn once and the
+    planner can choose the join by the list's true size."""
+    return stored(keys.select(F.col(key).alias("_key")).distinct(), "key-list")
 
 
 def rows_with_keys(df: DataFrame, side: DataFrame, key: str) -> DataFrame:
@@ -36,12 +38,11 @@ def rows_with_keys(df: DataFrame, side: DataFrame, key: str) -> DataFrame:
     return df.join(side, df[key] == side["_key"], "left_semi")
 
 
-def update_by_keys(df: DataFrame, keys: DataFrame, key: str, assignments: dict, side: DataFrame | None = None,
-                   max_broadcast_keys: int = 1_000_000) -> DataFrame:
-    """Apply ``assignments`` (column -> Column or value) to rows whose ``key`` is in ``keys``;
-    every copy of a matching row changes, nothing is added or removed. The key list is
-    joined, never collected (see :func:`key_list`)."""
-    side = (side if side is not None else key_list(keys, key, max_broadcast_keys)).withColumn("_hit", F.lit(True))
+def update_by_keys(df: DataFrame, side: DataFrame, key: str, assignments: dict) -> DataFrame:
+    """Apply ``assignments`` (column -> Column or value) to rows whose ``key`` is in the key list
+    ``side`` (see :func:`key_list`); every copy of a matching row changes, nothing is added or
+    removed."""
+    side = side.withColumn("_hit", F.lit(True))
     joined = df.join(side, df[key] == side["_key"], "left")
     hit = F.col("_hit").isNotNull()
     changes = {c: F.when(hit, v if isinstance(v, F.Column) else F.lit(v)).otherwise(F.col(c))
@@ -74,12 +75,22 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
 
 
-def compact(df: DataFrame, partition_cols) -> DataFrame:
-    """Lay rows out for a compacting rewrite: rows are rebalanced on the partition columns, so
-    each partition is written by one task (one file) unless it is large, in which case
-    adaptive execution splits it over several tasks. Combined with a per-file row cap
-    (:func:`rows_per_file`) every partition ends up in about ``ceil(bytes / target)`` files."""
-    return df.hint("rebalance", *partition_cols)
+def files_wanted(files: DataFrame, partition_cols, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
+    """One row per partition of a file listing: ``_files``, the fewest files of at most
+    ``target_bytes`` that hold it, and ``_rows``, the rows of each."""
+    sizes = files.groupBy(*partition_cols).agg(F.sum("file_size").alias("_bytes"), F.sum("rows").alias("_all"))
+    wanted = F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes)))
+    return sizes.select(*partition_cols, wanted.alias("_files"), F.ceil(F.col("_all") / wanted).alias("_rows"))
+
+
+def compact(df: DataFrame, partition_cols, wanted: DataFrame, tasks: int) -> DataFrame:
+    """Lay rows out for a compacting rewrite: the rows of a partition are dealt to as many tasks
+    as it wants files (see :func:`files_wanted`), whatever number of files they come from."""
+    hashed = df.withColumn("_hash", _row_hash(df))
+    same = [hashed[c].eqNullSafe(wanted[c]) for c in partition_cols]
+    part = F.pmod(F.col("_hash"), F.coalesce("_files", F.lit(1)))
+    dealt = hashed.join(wanted, reduce(and_, same), "left").select(*[hashed[c] for c in df.columns], part.alias("_part"))
+    return dealt.repartition(tasks, *partition_cols, "_part").drop("_part")
 
 
 def cluster_by(df: DataFrame, partition_cols, cluster_col: str, total_bytes: int, max_rows_per_file: int,
@@ -94,12 +105,12 @@ def cluster_by(df: DataFrame, partition_cols, cluster_col: str, total_bytes: int
     several files that each hold that single value. Every other value stays in one file.
     """
     n = max(1, min_tasks, math.ceil(total_bytes / target_bytes))
-    group = [*partition_cols, cluster_col] if cluster_col not in partition_cols else list(partition_cols)
-    hot = (df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > max_rows_per_file)
-           .select(*group, F.ceil(F.col("_n") / F.lit(max_rows_per_file)).alias("_split")))
+    group = [*partition_cols, cluster_col]
+    hot = stored(df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") > max_rows_per_file)
+                 .select(*group, F.ceil(F.col("_n") / F.lit(max_rows_per_file)).alias("_split")), "oversized-values")
     salted = df.join(hot, group, "left").withColumn(
         "_tie", F.when(F.col("_split").isNotNull(), F.pmod(_row_hash(df), F.col("_split"))).otherwise(F.lit(0)))
-    keys = [F.col(c) for c in partition_cols if c != cluster_col] + [F.col(cluster_col), F.col("_tie")]
+    keys = [F.col(c) for c in (*group, "_tie")]
     ranged = salted.repartitionByRange(n, *keys)
     return ranged.sortWithinPartitions(*keys).select(*df.columns)

@@ -9,16 +9,18 @@ directories.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.scalar import order_date
 from martkit.operators.maintenance import (
-    DEFAULT_TARGET_FILE_BYTES, cluster_by, compact, delete_where, key_list, rows_per_file, rows_with_keys,
+    DEFAULT_TARGET_FILE_BYTES, cluster_by, compact, delete_where, files_wanted, key_list, rows_per_file, rows_with_keys,
     sample_keys, update_by_keys, update_where)
-from martkit.operators.quality import gate_rows, schema_report
+from martkit.operators.quality import gate_rows, raise_on_failure, schema_report
 from martkit.session import work_dir
-from martkit.sources.tables import read_input
+from martkit.sources.tables import append_table, read_input, stored
 from martkit.sources.versioned import VersionedTable
 
 PARTITION_COLUMNS = ["country", "order_date"]
@@ -30,6 +32,8 @@ SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
 CANCEL_BELOW = 300.0
 DELETE_BELOW = 100.0
+# Files that one task of a compaction writes, one after another.
+FILES_PER_TASK = 8
 
 
 def load_batch(spark: SparkSession, folder: str, batch_no: int) -> DataFrame:
@@ -69,7 +73,7 @@ def mark_paid(table: VersionedTable, ids: DataFrame) -> int:
     that rewrites only the partitions holding those orders."""
     side = key_list(ids, "order_id")
     return table.change(lambda current: rows_with_keys(current, side, "order_id"),
-                        lambda rows: update_by_keys(rows, ids, "order_id", {"status": "PAID"}, side=side),
+                        lambda rows: update_by_keys(rows, side, "order_id", {"status": "PAID"}),
                         "UPDATE")
 
 
@@ -94,15 +98,24 @@ def delete_small(table: VersionedTable, threshold: float = DELETE_BELOW) -> int:
 def compact_files(table: VersionedTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
     """Rewrite the latest version so each partition has as few files as the target size
     allows. The old files stay in place (and readable) until the new version is committed."""
-    cap = rows_per_file(table.files(), target_bytes)
-    return table.overwrite(table.read(), "OPTIMIZE", prepare=lambda df: compact(df, PARTITION_COLUMNS),
-                           options={"maxRecordsPerFile": cap})
+    wanted = stored(files_wanted(table.files(), PARTITION_COLUMNS, target_bytes), "orders-files")
+    size = wanted.agg(F.sum("_files").alias("files"), F.max("_rows").alias("rows")).first()
+    tasks = max(spark_parallelism(table.spark), math.ceil((size["files"] or 0) / FILES_PER_TASK))
+    # Rows are dealt by hash, so a file may hold a little more than its even share.
+    return table.overwrite(table.read(), "OPTIMIZE",
+                           prepare=lambda df: compact(df, PARTITION_COLUMNS, wanted, tasks),
+                           options={"maxRecordsPerFile": math.ceil(1.2 * (size["rows"] or 1))})
 
 
 def cluster(table: VersionedTable, column: str = "customer_id",
             target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
     """Rewrite the latest version so each partition's files hold non-overlapping ranges of
-    ``column``, which lets min/max statistics skip files for filters on it."""
+    ``column``, which lets min/max statistics skip files for filters on it.
+
+    Every file already holds a single value of a partition column, so clustering by one keeps the
+    files, and with them the order an earlier clustering gave them."""
+    if column in PARTITION_COLUMNS:
+        return table.keep("OPTIMIZE")
     files = table.files()
     total = files.agg(F.sum("file_size")).first()[0] or 0
     cap = rows_per_file(files, target_bytes)
@@ -138,6 +151,19 @@ def post_change_checks(df: DataFrame, delete_below: float = DELETE_BELOW,
     ])
 
 
+def record_check(table: VersionedTable, check: str) -> DataFrame:
+    """Count the rows that a change should have left none of, and store the count.
+
+    Adds the row named ``check`` of :func:`post_change_checks` to the table's check log with the
+    version it was counted in, and returns the log. Rows that remain fail the run once recorded."""
+    found = post_change_checks(table.read()).filter(F.col("check") == check)
+    log = f"{table.root}/_checks"
+    append_table(found.withColumn("version", F.lit(table.latest_version())), log)
+    recorded = table.spark.read.parquet(log)
+    raise_on_failure(recorded.filter(F.col("version") == table.latest_version()), "order table change")
+    return recorded
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first and the last ``n`` rows by (order_timestamp, order_id), numbered 1..n from
     each end. Each side is a top-n (no full sort); the numbering runs on those n rows only."""
@@ -163,7 +189,9 @@ def lifecycle(spark: SparkSession, folder: str, root: str, sample_seed: int = SA
     mark_paid(table, sample_keys(batch1, "order_id", SAMPLE_SIZE, sample_seed))
     add_payment_columns(table, load_batch(spark, folder, 2))
     cancel_small(table)
+    record_check(table, "below_300_not_cancelled")
     delete_small(table)
+    record_check(table, "below_100_remaining")
     compact_files(table)
     cluster(table, "customer_id")
     cluster(table, "order_date")
@@ -225,6 +253,7 @@ def orders_delete_small_job(spark: SparkSession, folder: str) -> DataFrame:
     table = _grown(spark, folder, "orders-delete")
     cancel_small(table)
     delete_small(table)
+    record_check(table, "below_100_remaining")
     return table.read()
 
 

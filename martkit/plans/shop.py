@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martkit.functions.scalar import amount_usd, currency_mismatch_flag, parse_local_timestamp, to_utc
 from martkit.operators.quality import QualityGateError, gate_rows, raise_on_failure
 from martkit.session import work_dir
-from martkit.sources.tables import overwrite_table, read_input, read_table, read_table_or_none
+from martkit.sources.tables import overwrite_table, read_input, read_table, read_table_or_none, stored
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "unit_price"]
@@ -224,16 +224,19 @@ def load_day_facts(day_facts: DataFrame, path: str, day, scratch: str, supersede
         overwrite_partitions(day_facts, path, [day], scratch)
         return
     others = existing.filter(F.col("order_date") > d) if supersede_earlier else existing.filter(F.col("order_date") != d)
-    batch = day_facts.join(others.select("order_id"), "order_id", "left_anti")
+    # The day's ids are few beside the history, which is only scanned for them and never shuffled.
+    ids = stored(day_facts.select("order_id"), "shop-day-ids")
+    taken = stored(others.select("order_id").join(ids, "order_id", "left_semi"), "shop-taken-ids")
+    batch = day_facts.join(taken, "order_id", "left_anti")
     touched = []
     contents = batch
     if supersede_earlier:
         earlier = existing.filter(F.col("order_date") < d)
-        hit = earlier.join(batch.select("order_id"), "order_id", "left_semi")
+        moved = stored(ids.join(taken, "order_id", "left_anti"), "shop-moved-ids")
+        hit = earlier.join(moved, "order_id", "left_semi")
         touched = [r["order_date"] for r in hit.select("order_date").distinct().collect()]
         if touched:
-            kept = earlier.filter(F.col("order_date").isin(touched)) \
-                .join(batch.select("order_id"), "order_id", "left_anti")
+            kept = earlier.filter(F.col("order_date").isin(touched)).join(moved, "order_id", "left_anti")
             contents = batch.unionByName(kept)
     overwrite_partitions(contents, path, [day] + touched, scratch)
 

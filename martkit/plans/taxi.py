@@ -32,7 +32,9 @@ def taxi_flagged_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def taxi_weekly_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    return T.weekly_stats(T.bronze_rows(_trips(spark, folder)))
+    root = work_dir(spark, "taxi-weekly")
+    T.store_weekly(T.bronze_rows(_trips(spark, folder)), root)
+    return T.read_sink(spark, f"{root}/{T.WEEKLY}", T.WEEKLY_SCHEMA)
 
 
 def taxi_weekly_stats_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +46,9 @@ def taxi_weekly_stats_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def taxi_top_rides_job(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = T.bronze_rows(_trips(spark, folder))
-    return T.top_rides(T.flag_rides(bronze), T.weekly_stats(bronze))
+    root, bronze = work_dir(spark, "taxi-top"), T.bronze_rows(_trips(spark, folder))
+    T.store_top_rides(T.flag_rides(bronze), T.store_weekly(bronze, root), root)
+    return T.read_sink(spark, f"{root}/{T.TOP3}", T.TOP3_SCHEMA)
 
 
 def taxi_refresh_job(spark: SparkSession, folder: str) -> DataFrame:

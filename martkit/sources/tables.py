@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.session import work_dir
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -50,6 +52,17 @@ def overwrite_table(df: DataFrame, root: str, name: str, partition_by=None) -> s
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared work folder and read it back.
+
+    The planner then knows its true size, so it broadcasts the result in joins when it is small
+    and shuffles it when it is not.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, partition_by=None) -> str:
     """Append a batch to a Parquet table; repeated rows are kept."""
     writer = df.write.mode("append")

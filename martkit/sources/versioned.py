@@ -167,6 +167,12 @@ class VersionedTable:
         self._commit(version, operation, rows, df.schema, [{"path": path, "skip": []}])
         return version
 
+    def keep(self, operation: str) -> int:
+        """Commit a version with the files of the latest one, for a change that finds nothing to do."""
+        prev = self._require(None)
+        self._commit(prev["version"] + 1, operation, prev["rows"], self.schema(), prev["segments"])
+        return prev["version"] + 1
+
     def append(self, df: DataFrame, operation: str = "WRITE") -> int:
         """Commit a version made of the previous one plus the rows of ``df`` (whose columns may
         add to the table's)."""
@@ -203,8 +209,7 @@ class VersionedTable:
         version = prev["version"] + 1
         schema = self.schema(prev["version"])
         if not keys:
-            self._commit(version, operation, prev["rows"], schema, prev["segments"])
-            return version
+            return self.keep(operation)
         affected = current.filter(self.partition_key().isin(keys))
         # An action, not an observation: a map stage re-run after a lost executor would count
         # observed rows twice, while a count is exact (and reads only the touched partitions).

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.scalar import week_start
-from martkit.sources.tables import read_table_or_none
+from martkit.sources.tables import overwrite_table, read_table, read_table_or_none
 
 TRIP_SCHEMA = ("tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double, "
                "fare_amount double, pickup_zip int, dropoff_zip int, arrived_at timestamp")
@@ -197,6 +197,18 @@ BRONZE = "bronze_trips"
 FLAGGED = "silver_flagged_rides"
 WEEKLY = "silver_weekly_stats"
 TOP3 = "gold_top3_rides"
+TOP3_SCHEMA = FLAGGED_SCHEMA + ", avg_fare double, avg_distance double"
+
+
+def store_weekly(bronze: DataFrame, root: str) -> DataFrame:
+    """Replace the stored weekly table by the averages of all bronze rows."""
+    overwrite_table(weekly_stats(bronze), root, WEEKLY)
+    return read_table(bronze.sparkSession, root, WEEKLY, WEEKLY_SCHEMA)
+
+
+def store_top_rides(flagged: DataFrame, weekly: DataFrame, root: str) -> None:
+    """Replace the stored table of the three highest-fare flagged rides."""
+    overwrite_table(top_rides(flagged, weekly), root, TOP3)
 
 
 def refresh(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet",
@@ -208,12 +220,8 @@ def refresh(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*
     ingest_bronze(spark, source_dir, bronze_path, f"{root}/_checkpoints/bronze", file_glob, max_files_per_trigger)
     stream_flagged(spark, bronze_path, flagged_path, f"{root}/_checkpoints/flagged")
     bronze = read_sink(spark, bronze_path, TRIP_SCHEMA)
-    weekly = weekly_stats(bronze)
-    weekly.write.mode("overwrite").parquet(f"{root}/{WEEKLY}")
-    weekly_stored = spark.read.schema(WEEKLY_SCHEMA).parquet(f"{root}/{WEEKLY}")
-    top_rides(read_sink(spark, flagged_path, FLAGGED_SCHEMA), weekly_stored) \
-        .write.mode("overwrite").parquet(f"{root}/{TOP3}")
+    store_top_rides(read_sink(spark, flagged_path, FLAGGED_SCHEMA), store_weekly(bronze, root), root)
     counts = [(name, read_sink(spark, f"{root}/{name}", schema).count())
               for name, schema in ((BRONZE, TRIP_SCHEMA), (FLAGGED, FLAGGED_SCHEMA), (WEEKLY, WEEKLY_SCHEMA),
-                                   (TOP3, FLAGGED_SCHEMA + ", avg_fare double, avg_distance double"))]
+                                   (TOP3, TOP3_SCHEMA))]
     return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import plan_text
 from martkit.operators.maintenance import sample_keys
 from martkit.plans import orders as O
+from martkit.operators.quality import QualityGateError
 from martkit.sources.versioned import VersionedTable
 
 SCHEMA = ("order_id string, order_timestamp timestamp, customer_id string, country string, amount double, "
@@ -43,6 +44,48 @@ def test_updates_and_deletes_keep_old_versions_readable(spark, tmp_path):
     assert history == [(0, "WRITE", 5), (1, "UPDATE", 5), (2, "UPDATE", 5), (3, "DELETE", 3)]
 
 
+def test_history_can_show_one_version(spark, tmp_path):
+    table = table_with(spark, tmp_path, [order(1, amount=50.0), order(2, amount=None)])
+    O.delete_small(table)
+    assert [tuple(r) for r in table.history(1).collect()] == [(1, "DELETE", 1)]
+
+
+def test_checks_are_recorded_and_fail_when_rows_remain(spark, tmp_path):
+    table = table_with(spark, tmp_path, [order(1, amount=50.0), order(2, amount=None), order(3, amount=400.0)])
+    with pytest.raises(QualityGateError):
+        O.record_check(table, "below_100_remaining")
+    O.delete_small(table)
+    log = O.record_check(table, "below_100_remaining").orderBy("version").collect()
+    assert [(r["version"], r["observed"], r["passed"]) for r in log] == [(0, 1, False), (1, 0, True)]
+
+
+def test_compaction_follows_the_target_size_alone(spark, tmp_path):
+    table = table_with(spark, tmp_path, [order(i) for i in range(400)])
+    for start in (400, 800, 1200):
+        table.append(spark.createDataFrame([order(i) for i in range(start, start + 400)], SCHEMA))
+    size = table.files().agg(F.sum("file_size")).first()[0]
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "1k")
+    try:
+        O.compact_files(table)
+        assert table.files().count() == 1
+        assert table.read().count() == table.read(3).count() == 1600
+        before = table.files().agg(F.sum("file_size")).first()[0]
+        O.compact_files(table, target_bytes=before // 2 + 1)
+        assert table.files().count() == 2
+    finally:
+        spark.conf.unset(setting)
+    assert before < size
+
+
+def test_clustering_by_a_partition_column_keeps_the_files(spark, tmp_path):
+    table = table_with(spark, tmp_path, [order(i) for i in range(20)])
+    O.cluster(table, "customer_id")
+    names = lambda version: {r["file_path"] for r in table.files(version).collect()}
+    O.cluster(table, "order_date")
+    assert names(2) == names(1) != names(0)
+
+
 def test_append_grows_schema_and_old_rows_read_null(spark, tmp_path):
     table = table_with(spark, tmp_path, [order(1), order(2)])
     batch2 = spark.createDataFrame([order(3)], SCHEMA).withColumns(

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
+from compare import plan_text
 from martkit.plans import shop
 from martkit.operators.quality import QualityGateError
+from martkit.sources.tables import stored
 
 CUSTOMER_SCHEMA = ("customer_id bigint, first_name string, last_name string, email string, signup_date date, "
                    "country string, load_date date")
@@ -115,6 +117,19 @@ def test_replace_day_rewrites_only_that_day_and_empty_batch_clears_it(spark, tmp
     assert after == [f for f in before if f[1] != d(2)]
 
 
+def test_finding_ids_loaded_on_other_days_does_not_shuffle_the_history(spark, tmp_path):
+    spark.range(50_000).selectExpr("id AS order_id").write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        ids = stored(spark.range(10).selectExpr("id AS order_id").distinct(), "ids")
+        plan = plan_text(history.join(ids, "order_id", "left_semi"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_daily_load_needs_all_feeds_and_records_gates(spark, tmp_path):
     customers, products, orders = feeds(spark, [o(1, 1), o(2, 1, customer=None)], days=(1,))
     with pytest.raises(shop.MissingFeedError):
