@@ -93,15 +93,20 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "
     """
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
-    languages = sorted(row.lang for row in usable.select("lang").distinct().collect())
+    sizes = {row.lang: row.n for row in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    languages = sorted(sizes)
     if not languages:
         return LanguageModel(np.zeros(BUCKETS), None)
     frequency, rows = document_frequencies(usable.select("text"))
     idf = np.log((1.0 + rows) / (1.0 + frequency)) + 1.0
 
+    wanted = max(1, sample_rows // len(languages))
+    # Only the lowest hashes of a language can be drawn: twice the rows wanted, and some, are ranked.
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, (2.0 * wanted + 50) / sizes[lang])])
+    low = F.xxhash64("key") / 2.0 ** 64 + 0.5 <= shares[F.col("lang")]
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    drawn = (usable.select("key", "lang").withColumn("place", F.row_number().over(draw))
-             .where(F.col("place") <= max(1, sample_rows // len(languages))).select("key").distinct())
+    drawn = (usable.select("key", "lang").where(low).withColumn("place", F.row_number().over(draw))
+             .where(F.col("place") <= wanted).select("key").distinct())
 
     @F.arrow_udf("struct<index: array<int>, value: array<float>>")
     def features(texts: pa.Array) -> pa.Array:
