@@ -113,10 +113,10 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None =
 
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
     """Token ids of the texts of ``docs`` (``doc_id, text``), with digests of ids and decoded text."""
-    tokens = docs.select("doc_id", sentence_pieces.encode_column("text", model).alias("t")).select("doc_id", "t.ids")
-    return tokens.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                         sentence_pieces.ids_digest("ids").alias("ids_sha256"),
-                         F.sha2(sentence_pieces.decode_column("ids", model).cast("binary"), 256).alias("decoded_sha256"))
+    tokens = docs.select("doc_id", sentence_pieces.round_trip_column("text", model).alias("t"))
+    return tokens.select("doc_id", "t.ids", F.size("t.ids").cast("long").alias("n_tokens"),
+                         F.sha2("t.packed", 256).alias("ids_sha256"),
+                         F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,6 +159,22 @@ def _decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _encoded_slices(batches: Iterator[pa.Array], codec: PieceCodec, ends: bool) -> Iterator[list[tuple]]:
+    """Ids, starts and ends of each text, some texts at a time."""
+    first, last = codec.decoder.bos_id(), codec.decoder.eos_id()
+    for texts in batches:
+        for begin in range(0, len(texts), SLICE_ROWS):
+            found = []
+            for text in texts.slice(begin, SLICE_ROWS).cast(pa.binary()):
+                source = text.as_py() or b""
+                row, size = codec.encode(source), len(source)
+                if ends:
+                    row = [np.concatenate(([a], x, [b]), dtype=np.int32)
+                           for x, a, b in zip(row, (first, 0, 0), (last, size, size))]
+                found.append(row)
+            yield found
+
+
 def encode_column(text: Column | str, model: bytes, ends: bool = True) -> Column:
     """Column of structs ``ids, starts, ends``: whole texts as the model encodes them.
 
@@ -166,21 +182,28 @@ def encode_column(text: Column | str, model: bytes, ends: bool = True) -> Column
     and end ids are added as empty pieces at either side. Null texts are encoded as empty ones.
     """
     @F.arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for found in _encoded_slices(batches, _codec(model), ends):
+            yield pa.StructArray.from_arrays([_lists([row[k] for row in found]) for k in range(3)],
+                                             names=["ids", "starts", "ends"])
+    return of(text)
+
+
+def round_trip_column(text: Column | str, model: bytes) -> Column:
+    """Column of structs ``ids, packed, decoded``: ids with the begin and end ids, the same as
+    little-endian unsigned 32-bit integers, and the text that the model spells from them.
+
+    One worker process does both directions. Null texts are encoded as empty ones.
+    """
+    @F.arrow_udf("struct<ids: array<int>, packed: binary, decoded: string>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        first, last = codec.decoder.bos_id(), codec.decoder.eos_id()
-        for texts in batches:
-            for begin in range(0, len(texts), SLICE_ROWS):
-                found = []
-                for text in texts.slice(begin, SLICE_ROWS).cast(pa.binary()):
-                    source = text.as_py() or b""
-                    row, size = codec.encode(source), len(source)
-                    if ends:
-                        row = [np.concatenate(([a], x, [b]), dtype=np.int32)
-                               for x, a, b in zip(row, (first, 0, 0), (last, size, size))]
-                    found.append(row)
-                yield pa.StructArray.from_arrays([_lists([row[k] for row in found]) for k in range(3)],
-                                                 names=["ids", "starts", "ends"])
+        for found in _encoded_slices(batches, codec, True):
+            ids = [row[0] for row in found]
+            yield pa.StructArray.from_arrays(
+                [_lists(ids), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
+                 pa.array([codec.decoder.decode(x.tolist()) for x in ids], pa.string())],
+                names=["ids", "packed", "decoded"])
     return of(text)
 
 
@@ -196,11 +219,3 @@ def decode_column(ids: Column | str, model: bytes) -> Column:
         decode = _decoder(model).decode
         return pa.array([decode(r.values.to_pylist()) if r.is_valid else "" for r in rows], pa.string())
     return of(ids)
-
-
-def ids_digest(ids: Column | str) -> Column:
-    """SHA-256, in lower-case hex, of the ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("binary")
-    def packed(rows: pa.Array) -> pa.Array:
-        return pa.array([r.values.to_numpy().astype("<u4").tobytes() if r.is_valid else b"" for r in rows], pa.binary())
-    return F.sha2(packed(ids), 256)
