@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import os
+import tempfile
+import uuid
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.session import work_dir
 
-# The filter has a fixed number of pieces, chosen by the top bits of an n-gram's hash.
-PIECES = 64
+# An n-gram's piece of the filter is chosen by the top bits of its hash. There are at least 64 pieces,
+# and more when they would outgrow this size, so that a task never fills more than this at once.
+PIECE_BYTES = 1 << 23
 PROBES = 4
 BITS_PER_ENTRY = 8
-MOST_BITS = 1 << 28
 # Words whose exact counts are sent to the workers; counts of all others are looked up by a join.
 FREQUENT_WORDS = 1 << 20
 PAIR_SHARE = 0.2
@@ -62,13 +67,14 @@ def count_grams(texts: DataFrame) -> DataFrame:
 class CountFilter:
     """Bloom filter of quantised counts.
 
-    An n-gram that occurs n times is entered once for each level from 1 to log2(n), less the lowest
-    ``skipped`` levels. Asking for one level after another until an answer is no gives the level
-    back; wrong answers can only raise it, and ever less likely so.
+    An n-gram that occurs n times is entered once for each level from 1 to the number of binary digits
+    of n. Asking for one level after another until an answer is no gives the level back, or 0 for an
+    n-gram that was never entered; wrong answers can only raise it, and ever less likely so.
     """
 
-    def __init__(self, pieces: np.ndarray, skipped: int):
-        self.pieces, self.skipped = pieces, skipped
+    def __init__(self, pieces: np.ndarray):
+        self.pieces = pieces
+        self.shift = np.uint64(65 - len(pieces).bit_length())
 
     @staticmethod
     def places(grams: np.ndarray, level: int | np.ndarray, bits: int) -> list[np.ndarray]:
@@ -77,7 +83,7 @@ class CountFilter:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         found = np.zeros(len(grams), np.int64)
-        active, rows = np.arange(len(grams)), (grams >> np.uint64(58)).astype(np.int64)
+        active, rows = np.arange(len(grams)), (grams >> self.shift).astype(np.int64)
         level = 1
         while len(active):
             hit = np.ones(len(active), bool)
@@ -85,40 +91,62 @@ class CountFilter:
                 byte = self.pieces[rows[active], (place >> np.uint64(3)).astype(np.int64)]
                 hit &= (byte >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             active = active[hit]
-            found[active] = level + self.skipped
+            found[active] = level
             level += 1
         return found
 
 
-def build_filter(counts: DataFrame, sizes: dict[int, int], most_bits: int = MOST_BITS) -> CountFilter:
-    """Fill a filter from ``gram, level`` rows; ``sizes`` has the number of n-grams at each level.
+def build_filter(counts: DataFrame, entries: int, piece_bytes: int = PIECE_BYTES) -> tuple[str, int]:
+    """Fill a filter from ``gram, level`` rows, whose levels add up to ``entries``.
 
-    The filter grows with the number of entries up to ``most_bits``. Where all would not fit, the
-    lowest levels are left out: their n-grams are then treated like those seen once.
+    The filter grows with the number of entries. It is a file that Spark copies to every machine;
+    returns its name and number of pieces for :func:`open_filter`.
     """
-    entries = lambda skipped: sum(n * (level - skipped) for level, n in sizes.items() if level > skipped)
-    skipped = next(s for s in range(64) if entries(s) * BITS_PER_ENTRY <= most_bits)
-    bits = max(1024, -(-entries(skipped) * BITS_PER_ENTRY // PIECES // 8) * 8)
-
-    def fill(table: pa.Table) -> pa.Table:
-        grams = table["gram"].to_numpy().view(np.uint64)
-        levels = table["level"].to_numpy() - skipped
-        found = np.zeros(bits // 8, np.uint8)
-        for level in range(1, int(levels.max()) + 1):
-            for place in CountFilter.places(grams[levels >= level], level, bits):
-                np.bitwise_or.at(found, (place >> np.uint64(3)).astype(np.int64),
-                                 np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-        return pa.table({"piece": [int(grams[0] >> np.uint64(58))], "bits": [found.tobytes()]})
-
-    rows = counts.where(F.col("level") > skipped).withColumn("piece", F.shiftrightunsigned("gram", 58))
-    pieces = np.zeros((PIECES, bits // 8), np.uint8)
-    for row in rows.groupBy("piece").applyInArrow(fill, "piece long, bits binary").toLocalIterator():
+    size = -(-entries * BITS_PER_ENTRY // 8)
+    digits = max(6, (size // piece_bytes).bit_length())
+    width = max(128, -(-size >> digits))
+
+    def fill(batches):
+        piece, found = None, None
+        for batch in batches:
+            grams, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            owners = batch.column(2).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(owners)) + 1).tolist(), len(owners)]
+            for start, end in zip(edges, edges[1:]):
+                if start == end:
+                    continue
+                if owners[start] != piece:
+                    if piece is not None:
+                        yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([found.tobytes()])], names=["piece", "bits"])
+                    piece, found = int(owners[start]), np.zeros(width, np.uint8)
+                # One entry for each level of each n-gram.
+                own = levels[start:end]
+                level = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own) + 1
+                for place in CountFilter.places(np.repeat(grams[start:end], own), level, width * 8):
+                    np.bitwise_or.at(found, (place >> np.uint64(3)).astype(np.int64),
+                                     np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+        if piece is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([found.tobytes()])], names=["piece", "bits"])
+
+    rows = counts.select("gram", "level", F.shiftrightunsigned("gram", 64 - digits).alias("piece"))
+    filled = rows.repartition("piece").sortWithinPartitions("piece").mapInArrow(fill, "piece long, bits binary")
+    path = os.path.join(tempfile.mkdtemp(prefix="martkit-"), f"counts-{uuid.uuid4().hex}")
+    pieces = np.memmap(path, np.uint8, "w+", shape=(1 << digits, width))
+    for row in filled.toLocalIterator(prefetchPartitions=True):
         pieces[row.piece] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(pieces, skipped)
+    pieces.flush()
+    counts.sparkSession.sparkContext.addFile(path)
+    return os.path.basename(path), 1 << digits
+
+
+@functools.lru_cache(1)
+def open_filter(name: str, pieces: int) -> CountFilter:
+    """The filter as a worker sees it: mapped, so that all workers of a machine share one copy."""
+    return CountFilter(np.memmap(SparkFiles.get(name), np.uint8, "r").reshape(pieces, -1))
 
 
 def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", pair_share: float = PAIR_SHARE,
-                    frequent_words: int = FREQUENT_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+                    frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Log10 probabilities of whole texts under two models learned from all of ``training``.
 
     Returns ``doc`` (the whole input row without its text, as a struct), ``n_tokens``, ``n_known``
@@ -131,36 +159,35 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text", pa
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "word-counts")
     is_word = F.col("gram").bitwiseAND(F.lit(1)) == 0
-    counts = count_grams(training.select(text)).where(is_word | (F.col("n") > 1))
-    counts.withColumn("level", F.floor(F.log2("n")).cast("int")).write.parquet(f"{folder}/counts")
+    counts = count_grams(training.select(text))
+    counts.withColumn("level", F.floor(F.log2("n")).cast("int") + 1).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     summary = counts.groupBy(is_word.alias("word"), "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
     total, distinct = (sum(row[k] for row in summary if row.word) for k in ("n", "grams"))
-    sizes = {level: sum(r.grams for r in summary if r.level == level) for level in {r.level for r in summary} if level}
     means = np.zeros((2, 66))
     for row in summary:
         means[int(row.word), row.level] = row.n / row.grams
-    means[1, 0] /= 2  # stands for words seen once and for new ones
+    means = np.maximum.accumulate(means, axis=1)  # a level that only a wrong answer gives
+    counted = build_filter(counts, sum(row.grams * row.level for row in summary))
     common = (counts.where(is_word).orderBy(F.desc("n"), "gram").limit(frequent_words).select("gram", "n")).toArrow()
     order = np.argsort(common["gram"].to_numpy())
-    model = spark.sparkContext.broadcast((build_filter(counts, sizes, most_bits), means,
-                                          common["gram"].to_numpy()[order], common["n"].to_numpy()[order]))
+    model = spark.sparkContext.broadcast((means, common["gram"].to_numpy()[order], common["n"].to_numpy()[order]))
     scale = math.log10(total + 0.1 * (distinct + 1))
     kind = "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<long>>"
 
     @F.arrow_udf(kind)
     def scores(texts: pa.Array) -> pa.Array:
-        counted, average, words, numbers = model.value
+        average, words, numbers = model.value
+        levels = open_filter(*counted).levels
         out = []
         for start in range(0, len(texts), 1000):
             part = texts.slice(start, 1000).cast(pa.binary()).to_pylist()
             tokens, pairs, sizes = grams_of(part)
             starts = np.cumsum(sizes) - sizes
             seen, at = np.unique(tokens, return_inverse=True)
-            own = average[1, np.minimum(counted.levels(seen), 65)][at]
+            own = average[1, np.minimum(levels(seen), 65)][at]
             both, pair_at = np.unique(pairs, return_inverse=True)
-            level = counted.levels(both)
-            follows = np.where(level > 0, average[0, np.minimum(level, 65)], 0.0)[pair_at]
+            follows = average[0, np.minimum(levels(both), 65)][pair_at]
             alone = (own[1:] + 0.1) / 10 ** scale
             after = np.minimum(1.0, follows / np.maximum(own[:-1], 1.0))
             score = np.add.reduceat(np.log10((1 - pair_share) * alone + pair_share * after), starts)
