@@ -8,8 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.session import work_dir
+
 BLANK = r"[\x20\x09-\x0D]+"
 FILLED = r"[^\x20\x09-\x0D]"
+# The line end before a line that is not blank.
+NEXT_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 SYMBOLS = "#*$%&|<>"
 
 
@@ -48,10 +52,12 @@ def text_measures(docs: DataFrame, text: str) -> DataFrame:
 
 
 def hashed_lines(text: str) -> Column:
-    """Filled lines as (hash of the normalised line, length); case, digits and spacing are ignored."""
+    """Hashes of the lines that ``NEXT_LINE`` separates; case, digits and spacing are ignored.
+
+    Blank lines belong to the line before them. Only the first line can be blank; its hash is null.
+    """
     normal = lambda line: F.trim(F.lower(F.regexp_replace(line, r"[\s\d]+", " ")))
-    return F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(FILLED)),
-                       lambda line: F.struct(F.xxhash64(normal(line)).alias("line"), F.length(line).alias("size")))
+    return F.transform(F.split(text, NEXT_LINE), lambda line: F.when(line.rlike(FILLED), F.xxhash64(normal(line))))
 
 
 def common_lines(docs: DataFrame, host: str, text: str, least_docs: int, share: float) -> DataFrame:
@@ -62,39 +68,59 @@ def common_lines(docs: DataFrame, host: str, text: str, least_docs: int, share:
     """
     texts = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("content"), hashed_lines(text).alias("lines"))
     totals = texts.groupBy("host").agg(F.countDistinct("content").alias("docs"))
-    seen = (texts.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line"))
+    seen = (texts.select("host", "content", F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
             .groupBy("host", "line").agg(F.countDistinct("content").alias("n")).where(F.col("n") > least_docs))
-    return (seen.join(totals, seen.host.eqNullSafe(totals.host)).where(F.col("n") > share * F.col("docs"))
-            .select(seen.host, "line"))
+    return seen.join(totals, seen.host.eqNullSafe(totals.host)).where(F.col("n") > share * F.col("docs")).select(seen.host, "line")
+
+
+def remove_common_lines(docs: DataFrame, host: str = "source", text: str = "text", least_docs: int = 10,
+                        share: float = 0.01) -> DataFrame:
+    """Take the lines out of every text that its host repeats across documents (see :func:`common_lines`).
+
+    Returns all columns of ``docs`` with ``left_text``, the text without these lines and the blank ones
+    after them, and ``left_share``, the part of the characters in filled lines that is left. Null texts
+    are taken as empty, and rows without a host form a host of their own.
+    """
+    rows = docs.select(F.col(host).alias("host"), F.coalesce(text, F.lit("")).alias("text"))
+    common = common_lines(rows, "host", "text", least_docs, share)
+    lines = rows.select("host", F.xxhash64("text").alias("content"), F.posexplode(hashed_lines("text")).alias("place", "line"))
+    # Marks are stored, so that texts are only shuffled to meet them when there are too many to broadcast.
+    folder = work_dir(docs.sparkSession, "common-lines")
+    (lines.join(common, lines.host.eqNullSafe(common.host) & (lines.line == common.line))
+     .groupBy(lines.host.alias("host_"), F.col("content").alias("content_")).agg(F.collect_set("place").alias("places_"))
+     .write.parquet(folder))
+    marks = docs.sparkSession.read.parquet(folder)
+
+    whole = F.coalesce(docs[text], F.lit(""))
+    marked = docs.join(marks, docs[host].eqNullSafe(F.col("host_")) & (F.xxhash64(whole) == F.col("content_")), "left")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rest = let(F.split(whole, NEXT_LINE), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places_")), lambda i: F.get(lines, i)), "\n"))
+    size = lambda value: F.length(F.array_join(F.filter(F.split(value, "\n"), lambda x: x.rlike(FILLED)), ""))
+    untouched = F.col("places_").isNull()
+    cut = marked.select(*docs.columns, "places_", F.when(untouched, whole).otherwise(rest).alias("left_text"))
+    return cut.select(*docs.columns, "left_text", F.when(untouched, whole.rlike(FILLED).cast("double")).otherwise(
+        size(F.col("left_text")) / size(whole)).alias("left_share"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", least_docs: int = 10,
                     share: float = 0.01, least_left: float = 0.3, least_words: int = 50,
                     most_repeated: float = 0.5) -> DataFrame:
-    """Measure every document and decide whether it is kept.
+    """Measure every document, remove its host's common lines and decide whether it is kept.
 
     Returns ``doc`` (the input row without its text, as a struct, so extra columns never clash), the counts
-    ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, ``base_failed`` (fewer than
-    ``least_words`` words, or more than ``most_repeated`` of them in repeated windows), ``left_share``
-    (the part of the text left without its host's common lines, see :func:`common_lines`) and
-    ``kept`` (not failed, and at least ``least_left`` is left).
+    ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of the whole text, ``base_failed``
+    (fewer than ``least_words`` words, or more than ``most_repeated`` of them in repeated windows),
+    ``left_text`` and ``left_share`` (see :func:`remove_common_lines`) and ``kept`` (not failed, and at
+    least ``least_left`` is left).
 
     Null texts count as empty ones, rows without a host form a host of their own, and repeated rows
     each get a result.
     """
-    content = "text_"
     others = [F.col(c) for c in docs.columns if c.lower() != text.lower()]
-    rows = docs.select(F.struct(*others).alias("doc"), F.col(host).alias("host_"), F.coalesce(text, F.lit("")).alias(content))
-    common = common_lines(rows, "host_", content, least_docs, share)
-    measured = text_measures(rows.withColumn("row", F.monotonically_increasing_id()), content)
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    lines = measured.select("row", "doc", "host_", *counts, F.explode_outer(hashed_lines(content)).alias("l"))
-    marked = lines.join(common.withColumn("common", F.lit(1)),
-                        F.col("host_").eqNullSafe(F.col("host")) & (F.col("l.line") == F.col("line")), "left")
-    judged = marked.groupBy("row").agg(
-        *[F.first(c).alias(c) for c in ("doc", *counts)],
-        F.sum("l.size").alias("size"), F.sum(F.when(F.col("common").isNull(), F.col("l.size"))).alias("left"))
+    rows = docs.select(F.struct(*others).alias("doc"), F.col(host).alias("host"), F.coalesce(text, F.lit("")).alias("text"))
+    measured = text_measures(remove_common_lines(rows, "host", "text", least_docs, share), "text")
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    share_left = F.coalesce(F.coalesce("left", F.lit(0)) / F.col("size"), F.lit(0.0))
-    return judged.select("doc", *counts, failed.alias("base_failed"), share_left.alias("left_share"),
-                         (~failed & (share_left >= least_left)).alias("kept"))
+    return measured.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"), "left_text", "left_share",
+                           (~failed & (F.col("left_share") >= least_left)).alias("kept"))

@@ -48,10 +48,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality counts of each document, and whether it is kept once its source's common lines go."""
+    """Quality counts of each document, what is left without its source's common lines, and whether it is kept."""
     judged = line_quality.judge_documents(read_input(spark, folder, "documents").select("doc_id", "source", "text"))
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "left_share")
+                         "base_failed", "kept", "left_share", F.sha2("left_text", 256).alias("left_sha256"))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
