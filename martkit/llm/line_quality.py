@@ -60,21 +60,22 @@ def hashed_lines(text: str) -> Column:
     return F.transform(F.split(text, NEXT_LINE), lambda line: F.when(line.rlike(FILLED), F.xxhash64(normal(line))))
 
 
-def common_lines(docs: DataFrame, host: str, text: str, least_docs: int, share: float) -> DataFrame:
+def common_lines(docs: DataFrame, host: str, text: str, least_docs: int, share: float, most_docs: int) -> DataFrame:
     """Lines (as hashes) found in too many of a host's documents: columns ``host, line``.
 
-    A line is common when it occurs in more than ``least_docs`` documents and more than ``share`` of
-    all documents of the host. Documents with equal texts count once.
+    A line is common when it occurs in more than ``most_docs`` documents of the host, or in more than
+    ``least_docs`` and more than ``share`` of them all. Documents with equal texts count once.
     """
     texts = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("content"), hashed_lines(text).alias("lines"))
     totals = texts.groupBy("host").agg(F.countDistinct("content").alias("docs"))
     seen = (texts.select("host", "content", F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
-            .groupBy("host", "line").agg(F.countDistinct("content").alias("n")).where(F.col("n") > least_docs))
-    return seen.join(totals, seen.host.eqNullSafe(totals.host)).where(F.col("n") > share * F.col("docs")).select(seen.host, "line")
+            .groupBy("host", "line").agg(F.countDistinct("content").alias("n")).where(F.col("n") > min(least_docs, most_docs)))
+    often = (F.col("n") > most_docs) | ((F.col("n") > least_docs) & (F.col("n") > share * F.col("docs")))
+    return seen.join(totals, seen.host.eqNullSafe(totals.host)).where(often).select(seen.host, "line")
 
 
 def remove_common_lines(docs: DataFrame, host: str = "source", text: str = "text", least_docs: int = 10,
-                        share: float = 0.01) -> DataFrame:
+                        share: float = 0.01, most_docs: int = 1000) -> DataFrame:
     """Take the lines out of every text that its host repeats across documents (see :func:`common_lines`).
 
     Returns all columns of ``docs`` with ``left_text``, the text without these lines and the blank ones
@@ -82,7 +83,7 @@ def remove_common_lines(docs: DataFrame, host: str = "source", text: str = "text
     are taken as empty, and rows without a host form a host of their own.
     """
     rows = docs.select(F.col(host).alias("host"), F.coalesce(text, F.lit("")).alias("text"))
-    common = common_lines(rows, "host", "text", least_docs, share)
+    common = common_lines(rows, "host", "text", least_docs, share, most_docs)
     lines = rows.select("host", F.xxhash64("text").alias("content"), F.posexplode(hashed_lines("text")).alias("place", "line"))
     # Marks are stored, so that texts are only shuffled to meet them when there are too many to broadcast.
     folder = work_dir(docs.sparkSession, "common-lines")
@@ -105,7 +106,7 @@ def remove_common_lines(docs: DataFrame, host: str = "source", text: str = "text
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", least_docs: int = 10,
                     share: float = 0.01, least_left: float = 0.3, least_words: int = 50,
-                    most_repeated: float = 0.5) -> DataFrame:
+                    most_repeated: float = 0.5, most_docs: int = 1000) -> DataFrame:
     """Measure every document, remove its host's common lines and decide whether it is kept.
 
     Returns ``doc`` (the input row without its text, as a struct, so extra columns never clash), the counts
@@ -119,7 +120,7 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", l
     """
     others = [F.col(c) for c in docs.columns if c.lower() != text.lower()]
     rows = docs.select(F.struct(*others).alias("doc"), F.col(host).alias("host"), F.coalesce(text, F.lit("")).alias("text"))
-    measured = text_measures(remove_common_lines(rows, "host", "text", least_docs, share), "text")
+    measured = text_measures(remove_common_lines(rows, "host", "text", least_docs, share, most_docs), "text")
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return measured.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            failed.alias("base_failed"), "left_text", "left_share",
