@@ -21,10 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs, width=4, radius=4)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come last. Of rows that share the smallest id, only one stays.
+    """
+    root = work_dir(spark, "rows")
+    docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                        F.monotonically_increasing_id().alias("row"))).write.parquet(root)
+    rows = spark.read.parquet(root)
+    groups = simhash.near_duplicate_groups(rows, key="row_key", width=4, radius=4)
+    kept = groups.where("row_key = component_id").select(F.col("row_key.row").alias("kept_row"))
+    return rows.join(kept, F.col("row_key.row") == F.col("kept_row"), "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
