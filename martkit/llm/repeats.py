@@ -4,7 +4,8 @@ A passage of ``length`` bytes is filed under its anchor: of the short strings in
 smallest hash. Equal passages have equal anchors wherever they stand, so passages meet without a
 suffix array of the whole collection. Neighbouring passages with the same anchor form a segment.
 Equal segments are settled by their digests. Only segments that share an anchor but differ go on to
-the sorting of their text before and after the anchor.
+the sorting of their text before and after the anchor. Where too many do for one task, the digests of
+their single strings are grouped instead.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
             for key, tie, text, parts in zip(*(batch.column(i) for i in range(4))):
                 data = text.cast(pa.binary()).as_py()
                 for part in parts.as_py() or ():
-                    if part["place"] is not None:
+                    if part["place"] is not None and not part["crowded"]:
                         start, middle = part["start"], part["start"] + part["offset"]
                         rows.append((part["place"], key.as_py(), tie.as_py(), start, part["count"], part["offset"],
                                      data[start:middle][::-1], data[middle:start + part["count"] - 1 + length]))
@@ -132,6 +133,27 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
     return marked.select("key", "tie", "text", "parts").mapInArrow(cut, _CONTEXT)
 
 
+def _late_strings(marked: DataFrame, length: int) -> DataFrame:
+    """Strings ``key, tie, start, count`` of the segments in ``parts`` that begin earlier in another one.
+
+    Every string is a row of its own, so no task holds all the segments of an anchor.
+    """
+    schema = "string binary, key long, tie long, start int"
+
+    def cut(batches):
+        digest = xxhash.xxh3_128_digest
+        for batch in batches:
+            for key, tie, text, parts in zip(*(batch.column(i) for i in range(4))):
+                data = text.cast(pa.binary()).as_py()
+                for part in parts.as_py():
+                    yield from _batches([(digest(data[at:at + length]), key.as_py(), tie.as_py(), at)
+                                         for at in range(part["start"], part["start"] + part["count"])], schema)
+    strings = marked.select("key", "tie", "text", "parts").mapInArrow(cut, schema)
+    at = F.struct("key", "tie", "start")
+    firsts = strings.groupBy("string").agg(F.min(at).alias("first"))
+    return strings.join(firsts, "string").where(at != F.col("first")).select("key", "tie", "start", F.lit(1).alias("count"))
+
+
 def _batches(rows: list[tuple], schema: str):
     types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     fields = [f.split() for f in schema.split(", ")]
@@ -195,7 +217,8 @@ def earlier_strings(rows: pa.Table, length: int):
         names=["key", "tie", "start", "count"])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100,
+                   sorted_rows: int = SORTED_ROWS) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also begins earlier.
 
     Earlier means in a row with a smaller integer key, or further ahead in the same text; strings are
@@ -204,7 +227,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     Null texts are empty. Rows with the same key and text are one document and get the same result;
     different texts with one key are ordered by a hash. A null key comes before all others. Other
-    columns are ignored.
+    columns are ignored. At most ``sorted_rows`` different segments of one anchor are sorted in a task.
     """
     if not ANCHOR + 8 <= length <= 1 << 12:
         raise ValueError(f"length must be between {ANCHOR + 8} and {1 << 12}")
@@ -216,14 +239,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     anchored = Window.partitionBy("place")
     judged = _find_segments(placed, length).select(
         "*", (F.col("seen") | (F.first(at).over(same) != at)).alias("repeated")).select(
-        "*", (F.min("content").over(anchored) != F.max("content").over(anchored)).alias("disputed"))
-    part = F.struct("start", "count", "offset", F.when(~F.col("repeated"), F.col("place")).alias("place"))
+        "*", (F.min("content").over(anchored) != F.max("content").over(anchored)).alias("disputed"),
+        (F.count(F.when(~F.col("repeated"), 1)).over(anchored) > sorted_rows).alias("crowded"))
+    part = F.struct("start", "count", "offset", F.when(~F.col("repeated"), F.col("place")).alias("place"), "crowded")
     folder = work_dir(docs.sparkSession, "repeats")
     judged.where("repeated or disputed").groupBy("key", "tie").agg(F.collect_list(part).alias("parts")).write.parquet(folder)
     parts = docs.sparkSession.read.parquet(folder)
 
     marked = placed.join(parts, ["key", "tie"], "left")
-    found = _compare(_contexts(marked, length), length).groupBy("key", "tie").agg(
+    late = _compare(_contexts(marked, length), length)
+    crowded = parts.select("key", "tie", F.filter("parts", lambda p: p["crowded"] & p["place"].isNotNull()).alias("parts")).where(
+        F.size("parts") > 0)
+    if not crowded.isEmpty():
+        late = late.unionByName(_late_strings(placed.join(crowded, ["key", "tie"]), length))
+    found = late.groupBy("key", "tie").agg(
         F.collect_list(F.struct("start", "count")).alias("more"))
 
     @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
