@@ -7,12 +7,13 @@ returns one row per document or page. Digests stand in for long outputs.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (bloom_model, contamination, language, line_quality, repeats, secret_scan, sentence_pieces,
-                         simhash, toxicity, warc)
+from martkit.llm import (bloom_model, contamination, language, line_quality, manifest, repeats, secret_scan,
+                         sentence_pieces, simhash, toxicity, warc)
 from martkit.session import ship_package, work_dir
 from martkit.sources import tables
 
@@ -144,3 +145,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     return bloom_model.score_documents(docs, docs.where(~held_out)).select("doc.doc_id", "n_tokens", "n_known",
         "train_tokens", "base_score", "score").withColumn("held_out", held_out)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a digest tree over all documents, and whether its proof still leads to the root.
+
+    As a trial of the proofs, the texts of a third of the documents are checked with their capital
+    letters A-Z made small; those that had any must fail.
+    """
+    docs = read_input(spark, folder, "documents")
+    digest = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"),
+                       F.when(fold("doc_id", 3) == 0, digest(small)).alias("changed"))
+    tree = manifest.build_manifest(rows, "leaf", "lang", "doc_id")
+    proofs = manifest.prove(tree).select(
+        "row.doc_id", "leaf", "subroot", F.lit(tree.root).alias("root"),
+        F.sha2(manifest.proof_text(F.col("siblings")), 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("row.changed", "leaf"), F.col("siblings")).alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
