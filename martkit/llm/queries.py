@@ -12,12 +12,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (bloom_model, contamination, language, line_quality, manifest, repeats, secret_scan,
-                         sentence_pieces, simhash, toxicity, warc)
+from martkit.llm import (alignment, bloom_model, contamination, language, line_quality, manifest, repeats,
+                         secret_scan, sentence_pieces, simhash, toxicity, warc)
 from martkit.session import ship_package, work_dir
 from martkit.sources import tables
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,9 +102,9 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         secret_scan.spans_text(F.col("spans")).alias("spans"))
 
 
-def tokenizer_model(path: str | None = None) -> bytes:
-    """A SentencePiece model file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), "rb") as file:
+def tokenizer_model(path: str | None = None, name: str = TOKENIZER) -> bytes:
+    """A tokenizer's file, by default the SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -164,3 +165,13 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(manifest.proof_text(F.col("siblings")), 256).alias("proof_sha256"),
         manifest.folded(F.coalesce("row.changed", "leaf"), F.col("siblings")).alias("folded_root"))
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document: shared token ends, and how usual its
+    pairs of overlapping tokens are among all documents."""
+    found = alignment.alignment_column("text", tokenizer_model(name=BYTE_TOKENIZER), tokenizer_model())
+    aligned = read_input(spark, folder, "documents").select("doc_id", found.alias("t")).select(
+        "doc_id", "t.n_a", "t.n_b", "t.n_groups", "t.n_links", "t.pairs", "t.times",
+        F.when(F.col("t.n_a") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256"))
+    return alignment.count_links(aligned)
