@@ -7,14 +7,16 @@ hundred at a time on flat Arrow columns.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from martkit.session import work_dir
 # White space as both tokenizers see it. A single space between words always starts a token.
 BLANK = " \t-\r\x85\xa0  -     　"
 BETWEEN_WORDS = re.compile(f"(?<=[^{BLANK}]) (?=[^{BLANK}])")
+# Words of byte-level tokenizers.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words with their tokens kept by a worker; the store is emptied when full.
-STORED_UNITS = 400_000
+STORED_WORDS = 600_000
 # Texts aligned at a time, and the bytes at which a slice ends early.
 SLICE_ROWS, SLICE_BYTES = 400, 4_000_000
 # Pair counts up to this many rows (about 100 MB on a machine) are sent to all tasks; more are joined by shuffle.
@@ -45,49 +49,63 @@ class TokenizerPair:
     """A byte-level tokenizer (a ``tokenizers`` file) and a SentencePiece model, both given as bytes."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_str(byte_level.decode())
-        self.first.encode_special_tokens = True
         alphabet = byte_alphabet()
-        words = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        self.first_bytes = pa.array([bytes(alphabet.get(c, 0) for c in w) for w in words], pa.large_binary())
+        vocabulary = json.loads(byte_level)["model"]["vocab"]
+        ranks = {bytes(map(alphabet.__getitem__, word)): i for word, i in vocabulary.items() if alphabet.keys() >= set(word)}
+        ranks = {word: i for word, i in ranks.items() if word != b"<|endoftext|>"}
+        # Ids ascend in the order of merges, so they serve as ranks.
+        self.first = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
         codec = PieceCodec(pieces)
         self.second, self.segmenter = codec.decoder, codec.segmenter
+        words = {i: word for word, i in ranks.items()}
+        self.first_bytes = pa.array([words.get(i, b"") for i in range(max(words) + 1)], pa.large_binary())
         self.second_bytes = pa.array([self._piece_bytes(i) for i in range(self.second.get_piece_size())], pa.large_binary())
         spelled = [self.second.id_to_piece(i).replace("▁", " ") for i in range(self.second.get_piece_size())
                    if not (self.second.is_byte(i) or self.second.is_control(i) or self.second.is_unknown(i))]
         # With other rules or pieces across words, whole texts must be encoded at once.
-        self.by_unit = (codec.words is not None and not codec.characters.units and codec.rules.add_dummy_prefix
+        self.by_word = (codec.words is not None and not codec.characters.units and codec.rules.add_dummy_prefix
                         and not codec.rules.remove_extra_whitespaces and not any(re.search(f"[^{BLANK}] ", p) for p in spelled))
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self._forget()
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.encode().replace(SPACE, b" ")
 
-    def _encode_new(self, units: list[str]) -> None:
-        first = self.first.encode_batch([" " + u for u in units], add_special_tokens=False)
-        second = self.segmenter.encode(["▁" + u.replace(" ", "▁") for u in units], num_threads=1)
-        self.known.update((u, (_packed(a.ids), _packed(b))) for u, a, b in zip(units, first, second))
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Both tokenizers' ids of a space and the text, as 32-bit integers."""
-        if not self.by_unit:
-            return _packed(self.first.encode(" " + text, add_special_tokens=False).ids), _packed(self.second.encode(text))
-        units = BETWEEN_WORDS.split(text)
-        new = [u for u in set(units) if u not in self.known]
-        if len(self.known) + len(new) > STORED_UNITS:
-            self.known, new = {}, list(set(units))
+    def _forget(self) -> None:
+        """Empty the store: ``places`` numbers the words, ``tokens`` lists both tokenizers' ids of each."""
+        self.places: dict[str, int] = {}
+        self.tokens = [_lists([]), _lists([])]
+
+    def _learn(self, words: list[str]) -> None:
+        found = ([self.first.encode_ordinary(" " + w) for w in words],
+                 self.segmenter.encode(["▁" + w.replace(" ", "▁") for w in words], num_threads=1))
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.tokens = [pa.concat_arrays([old, _lists(new)]) for old, new in zip(self.tokens, found)]
+
+    def encode(self, texts: list[str]) -> list[pa.LargeListArray]:
+        """Both tokenizers' ids of a space and each text; an empty text has none."""
+        if not self.by_word:
+            return [_lists([self.first.encode_ordinary(" " + t) if t else [] for t in texts]),
+                    _lists([self.second.encode(t) for t in texts])]
+        words = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
+        new = set().union(*words).difference(self.places)
+        if len(self.places) + len(new) > STORED_WORDS:
+            self._forget()
+            new = set().union(*words)
         if new:
-            self._encode_new(new)
-        found = list(map(self.known.__getitem__, units))
-        return b"".join([a for a, _ in found]), b"".join([b for _, b in found])
+            self._learn(list(new))
+        ends = np.cumsum([0, *map(len, words)])
+        places = pa.array(np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, ends[-1]))
+        out = []
+        for tokens in self.tokens:
+            taken = tokens.take(places)
+            out.append(pa.LargeListArray.from_arrays(taken.offsets.take(pa.array(ends)), taken.values))
+        return out
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<i4").tobytes()
+def _lists(rows: list[list[int]]) -> pa.LargeListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])))
 
 
 @lru_cache(maxsize=1)
@@ -96,16 +114,10 @@ def _pair(byte_level: bytes, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def _lists(rows: list[bytes]) -> pa.LargeListArray:
-    ends = np.cumsum([0, *[len(r) // 4 for r in rows]])
-    return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-
-
 def _spelled(tokens: pa.LargeListArray, spelling: pa.Array) -> list[memoryview]:
     """The bytes that each document's tokens stand for, joined."""
     taken = spelling.take(tokens.flatten())
-    offsets = np.frombuffer(taken.buffers()[1], "<i8", len(taken) + 1, taken.offset * 8)
-    ends, data = offsets[np.asarray(tokens.offsets)], memoryview(taken.buffers()[2] or b"").cast("B")
+    ends, data = _offsets(taken)[np.asarray(tokens.offsets)], memoryview(taken.buffers()[2] or b"").cast("B")
     return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
@@ -118,12 +130,40 @@ def _token_ends(tokens: pa.LargeListArray, spelling: pa.Array, name: str) -> pa.
     return pa.table({"key": pc.add(pc.shift_left(parents.cast(pa.int64()), OFFSET_BITS), pc.subtract(running, start)), name: ids})
 
 
-def _group_texts(side: pa.Table, name: str, shared: pa.Array) -> pa.Array:
-    """Ids of each group's tokens, joined by commas."""
-    closing = np.flatnonzero(np.asarray(pc.is_in(side["key"], shared)))
-    groups = pa.ListArray.from_arrays(pa.array(np.append(0, closing + 1), pa.int32()),
-                                      side[name].combine_chunks().cast(pa.string()))
-    return pc.binary_join(groups, ",")
+def _group_texts(sides: list[pa.Array], closing: list[np.ndarray], groups: np.ndarray) -> pa.Array:
+    """Each document's groups as text, ``groups`` of them.
+
+    ``closing`` has the places of the tokens that close a group, per side. Tokens are put in reading order,
+    a group's first side before its second, and spelled with the mark that follows them.
+    """
+    upto = [c + 1 for c in closing]
+    order, marks = [], []
+    for side, (ids, last) in enumerate(zip(sides, closing)):
+        group = np.repeat(np.arange(len(last)), np.diff(upto[side], prepend=0))
+        others = upto[1] if side else np.append(0, upto[1])
+        order.append(np.arange(len(ids)) + (upto[0][group] if side else others[group]))
+        mark = np.zeros(len(ids), np.int64)
+        mark[last] = 1 + side
+        marks.append(mark)
+    ends = np.cumsum(groups)
+    marks[1][closing[1][ends[groups > 0] - 1]] = 3
+    total = len(sides[0]) + len(sides[1])
+    spelled = np.empty(total, np.int64)
+    for ids, places, mark in zip(sides, order, marks):
+        spelled[places] = np.asarray(ids) * 4 + mark
+    taken = _decimals(int(spelled.max(initial=0)) // 4 + 1).take(pa.array(spelled))
+    tokens = np.append(0, np.append(0, upto[0] + upto[1])[ends])
+    return pa.LargeStringArray.from_buffers(len(groups), pa.py_buffer(_offsets(taken)[tokens]), taken.buffers()[2]).cast(pa.string())
+
+
+@lru_cache(maxsize=4)
+def _decimals(size: int) -> pa.Array:
+    """Numbers below ``size`` as text, each followed by a comma, a bar, a semicolon and nothing in turn."""
+    return pa.array([f"{i}{mark}" for i in range(size) for mark in (",", "|", ";", "")], pa.large_string())
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], "<i8", len(values) + 1, values.offset * 8)
 
 
 def _nested(parents: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
@@ -133,29 +173,30 @@ def _nested(parents: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
 
 def align(texts: list[str], pair: TokenizerPair) -> pa.StructArray:
     """Alignment of each text; see :func:`alignment_column`."""
-    encoded = [pair.encode(t) if t else (b"", b"") for t in texts]
-    first, second = (_lists([e[k] for e in encoded]) for k in (0, 1))
+    first, second = pair.encode(texts)
     sources = [b" " + t.encode() if t else b"" for t in texts]
     same = [a == s and b == s for a, b, s in zip(_spelled(first, pair.first_bytes), _spelled(second, pair.second_bytes), sources)]
     if not all(same):
-        first, second = (_lists([e[k] if ok else b"" for e, ok in zip(encoded, same)]) for k in (0, 1))
+        none = pa.scalar([], first.type)
+        first, second = (pc.if_else(pa.array(same), side, none) for side in (first, second))
     a, b = _token_ends(first, pair.first_bytes, "a"), _token_ends(second, pair.second_bytes, "b")
     # A link is a stretch between neighbouring ends of either side: one token of each covers it.
     links = a.join(b, "key", join_type="full outer", use_threads=False).sort_by("key").combine_chunks()
-    both = pc.and_(links["a"].is_valid(), links["b"].is_valid())
-    shared = links["key"].filter(both).combine_chunks()
+    valid = [links[name].combine_chunks().is_valid() for name in ("a", "b")]
+    both = pc.and_(*valid)
+    closing = [np.flatnonzero(np.asarray(both.filter(v))) for v in valid]
     document = lambda keys: pc.shift_right(keys, OFFSET_BITS)
     linked = pa.table({
         "document": document(links["key"]),
         "pair": pc.add(pc.shift_left(pc.fill_null_backward(links["a"]).cast(pa.int64()), 32), pc.fill_null_backward(links["b"]).cast(pa.int64()))})
     counted = linked.group_by(["document", "pair"], use_threads=False).aggregate([("pair", "count")]).sort_by("document").combine_chunks()
     size, owner = len(texts), np.asarray(counted["document"])
-    groups = pc.binary_join_element_wise(_group_texts(a, "a", shared), _group_texts(b, "b", shared), "|")
-    per_document = lambda parents: pa.array(np.bincount(np.asarray(parents), minlength=size).astype(np.int64))
+    per_document = lambda parents: np.bincount(np.asarray(parents), minlength=size).astype(np.int64)
+    groups = per_document(document(links["key"].filter(both)))
     column = lambda name, kind: counted[name].combine_chunks().cast(kind)
     return pa.StructArray.from_arrays([
-        pc.list_value_length(first), pc.list_value_length(second), per_document(document(shared)), per_document(linked["document"]),
-        pc.binary_join(_nested(np.asarray(document(shared)), size, groups), ";"),
+        pc.list_value_length(first), pc.list_value_length(second), pa.array(groups), pa.array(per_document(linked["document"])),
+        _group_texts([a["a"].combine_chunks(), b["b"].combine_chunks()], closing, groups),
         _nested(owner, size, column("pair", pa.int64())), _nested(owner, size, column("pair_count", pa.int32())),
     ], names=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
