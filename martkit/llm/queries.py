@@ -12,8 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (alignment, bloom_model, contamination, language, line_quality, manifest, repeats,
-                         secret_scan, sentence_pieces, simhash, toxicity, warc)
+from martkit.llm import (alignment, bloom_model, contamination, language, line_quality, manifest, ngram_join,
+                         repeats, secret_scan, sentence_pieces, simhash, toxicity, warc)
 from martkit.session import ship_package, work_dir
 from martkit.sources import tables
 
@@ -175,3 +175,8 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "t.n_a", "t.n_b", "t.n_groups", "t.n_links", "t.pairs", "t.times",
         F.when(F.col("t.n_a") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256"))
     return alignment.count_links(aligned)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent or more of their four-word sequences."""
+    return ngram_join.similar_groups(read_input(spark, folder, "documents"), width=4, percent=85)
