@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ KNOWN_WORDS = 1_000_000
 # Keys up to this number are sent to all tasks; more are joined by shuffle.
 SENT_KEYS = 2_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-MARKS = "key long, print long, size long, shared long"
+DOCUMENTS = "documents array<struct<key: long, print: long, size: long>>"
+DEALT = pa.schema([
+    ("share", pa.int32()), ("run", pa.int64()), ("size", pa.int64()), ("values", pa.binary()), ("owners", pa.binary()),
+    ("documents", pa.list_(pa.struct([("key", pa.int64()), ("print", pa.int64()), ("size", pa.int64())])))])
 
 
 class WordHashes(dict):
@@ -80,7 +84,8 @@ def _dealt_shingles(width: int, shares: int):
     Shingles that several documents of the run hold are counted here and sent once, without an owner.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, prints, sets in _runs(batches, width):
+        first_run = TaskContext.get().partitionId() << 32
+        for run, (keys, prints, sets) in enumerate(_runs(batches, width), first_run):
             sizes = np.array([len(s) for s in sets])
             values = np.concatenate(sets)
             dealt = (values >> np.uint64(32)) % np.uint64(shares) << np.uint64(32) | values & np.uint64(0xFFFFFFFF)
@@ -92,46 +97,46 @@ def _dealt_shingles(width: int, shares: int):
             dealt, owner = dealt[first], np.where(alone, owner, 0)[first].astype(np.uint32)
             cuts = np.searchsorted(dealt, np.arange(shares + 1, dtype=np.uint64) << np.uint64(32))
             low = dealt.astype(np.uint32)
-            used = [k for k in range(shares) if cuts[k] < cuts[k + 1]]
-            documents = pa.array([list(prints)], pa.list_(pa.int64())).take(pa.array([0] * len(used), pa.int32()))
-            yield pa.record_batch({
-                "share": pa.array(used, pa.int32()),
-                "values": pa.array([low[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary()),
-                "owners": pa.array([owner[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary()),
-                "prints": documents, "keys": pa.nulls(len(used), pa.list_(pa.int64())),
-                "sizes": pa.nulls(len(used), pa.list_(pa.int64()))})
-            yield pa.record_batch({
-                "share": pa.array([prints[0] % shares], pa.int32()), "values": pa.array([b""], pa.binary()),
-                "owners": pa.array([local.astype(np.uint32).tobytes()], pa.binary()), "prints": pa.array([list(prints)], pa.list_(pa.int64())),
-                "keys": pa.array([list(keys)], pa.list_(pa.int64())), "sizes": pa.array([sizes.tolist()], pa.list_(pa.int64()))})
+            rows = [{"share": k, "run": run, "size": len(sets), "values": low[cuts[k]:cuts[k + 1]].tobytes(),
+                     "owners": owner[cuts[k]:cuts[k + 1]].tobytes()} for k in range(shares) if cuts[k] < cuts[k + 1]]
+            rows.append({"share": run % shares, "run": run, "size": len(sets), "values": b"", "owners": _counts(local),
+                         "documents": [{"key": k, "print": p, "size": n} for k, p, n in zip(keys, prints, sizes.tolist())]})
+            yield pa.RecordBatch.from_pylist(rows, DEALT)
     return deal
 
 
+def _counts(numbers: np.ndarray) -> bytes:
+    return numbers.astype(np.uint32).tobytes()
+
+
 def _count_shared(group: pa.Table) -> pa.Table:
-    """Per document, how many of one share's shingles other runs hold too; whole runs' own counts pass through."""
-    out, values, owners, prints, before = [], [], [], [np.zeros(1, np.int64)], 1
-    for row in range(group.num_rows):
-        of = np.asarray(group["prints"][row].values)
-        owner = np.frombuffer(group["owners"][row].as_py(), np.uint32)
-        if group["keys"][row].is_valid:
-            out.append(pa.table({"key": group["keys"][row].values, "print": pa.array(of), "size": group["sizes"][row].values,
-                                 "shared": pa.array(owner.astype(np.int64))}))
-            continue
-        values.append(np.frombuffer(group["values"][row].as_py(), np.uint32))
-        owners.append(np.where(owner > 0, owner.astype(np.int64) + before - 1, 0))
-        prints.append(of)
-        before += len(of)
-    if values:
-        values, owners, prints = map(np.concatenate, (values, owners, prints))
-        order = np.argsort(values, kind="stable")
-        values = values[order]
-        same = values[1:] == values[:-1]
-        shared = np.bincount(owners[order][np.append(same, False) | np.append(False, same)], minlength=before)
-        shared[0] = 0
-        held = np.flatnonzero(shared)
-        out.append(pa.table({"key": pa.nulls(len(held), pa.int64()), "print": pa.array(prints[held]),
-                             "size": pa.nulls(len(held), pa.int64()), "shared": pa.array(shared[held])}))
-    return pa.concat_tables(out)
+    """Per run and document, how many of one share's shingles other runs hold too.
+
+    Each run's list of documents passes through with the counts it made itself.
+    """
+    lists = group.filter(group["documents"].is_valid())
+    out = lists.select(["run", "documents"]).append_column("shared", lists["owners"])
+    group = group.filter(group["documents"].is_null())
+    if not group.num_rows:
+        return out
+    read = lambda name: [np.frombuffer(v.as_py(), np.uint32) for v in group[name]]
+    cuts = np.cumsum([0, *group["size"].to_pylist()])
+    owners = np.concatenate([np.where(o > 0, o + before, 0) for o, before in zip(read("owners"), cuts)])
+    values = np.concatenate(read("values"))
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    same = values[1:] == values[:-1]
+    shared = np.bincount(owners[order][np.append(same, False) | np.append(False, same)].astype(np.int64), minlength=cuts[-1] + 1)[1:]
+    counted = pa.table({"run": group["run"], "documents": pa.nulls(group.num_rows, out["documents"].type),
+                        "shared": pa.array([_counts(shared[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    return pa.concat_tables([out, counted])
+
+
+def _add_up(run: pa.Table) -> pa.Table:
+    """One run's documents, each with its shared shingles of all shares."""
+    documents = run["documents"].drop_null().combine_chunks().flatten()
+    shared = sum(np.frombuffer(v.as_py(), np.uint32).astype(np.int64) for v in run["shared"])
+    return pa.table({**{name: documents.field(name) for name in ("key", "print", "size")}, "shared": pa.array(shared)})
 
 
 def _linked(percent: int):
@@ -240,12 +245,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
     # A text has at most half as many words as bytes; ordinary words take about six.
     shares = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * SHARE_SHINGLES)) + 1
-    dealt = texts.mapInArrow(_dealt_shingles(width, shares), "share int, values binary, owners binary, prints array<long>, "
-                                                             "keys array<long>, sizes array<long>")
-    dealt.groupBy("share").applyInArrow(_count_shared, MARKS).write.parquet(f"{folder}/marks")
-    marks = spark.read.parquet(f"{folder}/marks")
-    rows = marks.where("size IS NOT NULL")
-    chosen = marks.groupBy("print").agg(F.sum("shared").alias("shared"), F.max("size").alias("size"), F.min("key").alias("key")).where(
+    dealt = texts.mapInArrow(_dealt_shingles(width, shares), f"share int, run long, size long, values binary, owners binary, {DOCUMENTS}")
+    counted = dealt.groupBy("share").applyInArrow(_count_shared, f"run long, {DOCUMENTS}, shared binary")
+    counted.groupBy("run").applyInArrow(_add_up, "key long, print long, size long, shared long").write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    chosen = rows.groupBy("print").agg(F.sum("shared").alias("shared"), F.max("size").alias("size"), F.min("key").alias("key")).where(
         (F.col("size") > 0) & (100 * F.col("shared") >= percent * F.col("size"))).select("print", "key")
     chosen.write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen").withColumnRenamed("print", "chosen").withColumnRenamed("key", "first")
