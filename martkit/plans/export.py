@@ -24,7 +24,8 @@ from martkit.operators.joins import orphan_flags, orphan_keys
 from martkit.operators.quality import duplicate_key_groups, gate_rows, rows_with_nulls, union_all
 from martkit.operators.ranking import dense_rank_within, growth_over, top_one_by_total
 from martkit.session import work_dir
-from martkit.sources.tables import overwrite_table, read_input, read_table
+from martkit.sources.landing import read_csv_validated
+from martkit.sources.tables import overwrite_table, read_input, read_table, stored
 
 FACT_COLUMNS = ["Country_Name", "Country_Code", "Year", "Month", "Product_Code", "Product_Name",
                 "Product_Category", "Region", "Export_Value_USD", "Export_Units"]
@@ -39,6 +40,7 @@ SILVER_COLUMNS = ["Country_Name", "Country_Code", "Year", "Month", "Product_Code
 
 BRONZE_TABLES = ["bronze_export_records", "bronze_export_countries", "bronze_export_products"]
 SILVER_TABLE = "silver_exports"
+REJECTED_TABLE = "rejected_exports"
 GOLD_TABLES = ["gold_country_performance", "gold_country_growth_trends", "gold_product_performance",
                "gold_product_growth_trends", "gold_region_performance", "gold_region_product_matrix",
                "gold_emerging_markets"]
@@ -98,6 +100,17 @@ def read_bronze(spark: SparkSession, root: str):
     return tuple(read_table(spark, root, name) for name in BRONZE_TABLES)
 
 
+def export_load_files(spark: SparkSession, paths: dict[str, str], root: str) -> DataFrame:
+    """Load the fact and both lists from CSV files into the bronze tables and report as :func:`export_bronze`.
+
+    ``paths`` maps ``export_records``, ``export_countries`` and ``export_products`` to a file or folder.
+    Columns are found by name and kept as text. A missing one, or a row that doesn't fit its header, fails
+    the run before any table is replaced, naming the file."""
+    required = {"export_records": FACT_COLUMNS, "export_countries": COUNTRY_COLUMNS, "export_products": PRODUCT_COLUMNS}
+    found = [read_csv_validated(spark, paths[name], columns, paths[name]) for name, columns in required.items()]
+    return export_bronze(*[stored(df, "export-landed") for df in found], root)
+
+
 # ---------------------------------------------------------------- silver
 
 
@@ -117,19 +130,24 @@ def _valid_value() -> F.Column:
     return F.col("_year").isNotNull() & is_finite("_value") & (F.col("_value") >= 0)
 
 
+def standardized_records(fact: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
+    """Complete and valid fact rows with typed ``_year``, ``_month`` and ``_value`` and the names, region
+    and category of the reference lists. Repeated keys are still there; ``fact`` may be a stream."""
+    typed = _typed(fact).filter(_non_null() & _valid_value())
+    # Codes match exactly (case and spaces matter); names come from the lists.
+    with_country = typed.select("Country_Code", "Product_Code", "_year", "_month", "_value", "Export_Units") \
+        .join(countries.select("Country_Code", "Country_Name", "Region"), "Country_Code", "inner")
+    return with_country.join(
+        products.select("Product_Code", "Product_Name", "Product_Category"), "Product_Code", "inner")
+
+
 def export_silver_frame(fact: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
     """The silver rows as a DataFrame (no write).
 
     Filters run first (they reach the scan), the list joins drop orphans map-side, and the
     deduplication is one aggregation whose partial step collapses repeats before the shuffle.
     """
-    typed = _typed(fact).filter(_non_null() & _valid_value())
-    # Codes match exactly (case and spaces matter); names come from the lists.
-    with_country = typed.select("Country_Code", "Product_Code", "_year", "_month", "_value", "Export_Units") \
-        .join(countries.select("Country_Code", "Country_Name", "Region"), "Country_Code", "inner")
-    with_product = with_country.join(
-        products.select("Product_Code", "Product_Name", "Product_Category"), "Product_Code", "inner")
-    deduped = with_product.groupBy(
+    deduped = standardized_records(fact, countries, products).groupBy(
         "Country_Code", "Product_Code", "_year", "_month", "_value",
         "Country_Name", "Region", "Product_Name", "Product_Category",
     ).agg(F.min("Export_Units").alias("Export_Units"))
@@ -198,8 +216,20 @@ def export_rows_with_nulls(fact: DataFrame) -> DataFrame:
 
 def export_negative_values(fact: DataFrame) -> DataFrame:
     """Raw rows whose value, trimmed, reads as a number below zero."""
-    v = F.trim(F.col("Export_Value_USD")).try_cast("decimal(38,10)")
-    return fact.agg(F.count_if(v < 0).cast("bigint").alias("negative_rows"))
+    return fact.agg(F.count_if(number_text("Export_Value_USD") < 0).cast("bigint").alias("negative_rows"))
+
+
+def export_rejected_records(fact: DataFrame, countries: DataFrame, products: DataFrame, root: str) -> DataFrame:
+    """Write the quarantine table: every fact row that silver drops, as stored, with the first reason
+    that applies (``missing_value``, ``invalid_value`` or ``unknown_code``). Replaces an earlier table.
+
+    Repeated rows stay repeated. Rows that silver only merges with equal keys are not rejected."""
+    flagged = orphan_flags(orphan_flags(_typed(fact), countries, "Country_Code", "_oc"), products, "Product_Code", "_op")
+    reason = (F.when(~_non_null(), "missing_value").when(~F.coalesce(_valid_value(), F.lit(False)), "invalid_value")
+              .when(F.col("_oc") | F.col("_op"), "unknown_code"))
+    overwrite_table(flagged.withColumn("reason", reason).filter("reason IS NOT NULL").select(*FACT_COLUMNS, "reason"),
+                    root, REJECTED_TABLE)
+    return read_table(fact.sparkSession, root, REJECTED_TABLE)
 
 
 def export_silver_checks(silver: DataFrame) -> DataFrame:
@@ -276,6 +306,39 @@ def emerging_markets(growth: DataFrame, pct: float = GROWTH_THRESHOLD_PCT,
         F.when(F.col("Years_Growing") >= years, "YES").otherwise("NO").alias("Emerging_Flag"))
 
 
+def growth_drivers(silver: DataFrame) -> DataFrame:
+    """How much each product category added to a country's export growth over its previous year with data.
+
+    One row per country, year with an earlier one, and category that occurs in either year. Each
+    category total is sent to its own year and to the country's next one, where the two meet in one
+    aggregation, so no table is joined to itself. ``Growth_Points`` is the change in percent of the country's
+    previous total (NULL if that is 0) and adds up to the country's growth.
+    """
+    category = silver.groupBy("Country_Code", "Year", "Product_Category").agg(
+        F.sum(F.col("Export_Value_USD").cast("decimal(20,2)")).alias("value"))
+    by_year = Window.partitionBy("Country_Code").orderBy("Year")
+    years = category.groupBy("Country_Code", "Year").agg(F.sum("value").alias("total")).select(
+        "Country_Code", "Year", "total", F.lag("Year").over(by_year).alias("before"),
+        F.lag("total").over(by_year).alias("total_before"), F.lead("Year").over(by_year).alias("after"))
+    nothing = F.lit(0).cast("decimal(30,2)")
+    value = F.col("value").cast("decimal(30,2)")
+
+    def sent(year, previous, base, now, then):
+        return F.struct(year.alias("Year"), previous.alias("Prev_Year"), base.alias("base"), now.alias("now"), then.alias("then"))
+
+    both = F.explode(F.array(sent(F.col("Year"), F.col("before"), F.col("total_before"), value, nothing),
+                             sent(F.col("after"), F.col("Year"), F.col("total"), nothing, value)))
+    met = category.join(years, ["Country_Code", "Year"]).select("Country_Code", "Product_Category", both.alias("s")) \
+        .filter("s.Year IS NOT NULL AND s.Prev_Year IS NOT NULL") \
+        .groupBy("Country_Code", "s.Year", "Product_Category", "s.Prev_Year", "s.base") \
+        .agg(F.sum("s.now").alias("now"), F.sum("s.then").alias("then"))
+    change = (F.col("now") - F.col("then")).cast("double")
+    return met.select(
+        "Country_Code", "Year", "Product_Category", "Prev_Year", F.col("now").cast("double").alias("Export_Value"),
+        F.col("then").cast("double").alias("Prev_Export_Value"), change.alias("Change_USD"),
+        (F.try_divide(change, F.col("base").cast("double")) * 100.0).alias("Growth_Points"))
+
+
 def export_gold(silver: DataFrame, root: str) -> DataFrame:
     """Write the seven marts (each replacing its earlier version) and report rows and value
     total per mart. The growth marts and the emerging-market list are built from the written
@@ -440,6 +503,14 @@ def export_silver_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     return export_silver_checks(export_silver_job(spark, folder))
 
 
+def export_rejected_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return export_rejected_records(*load_inputs(spark, folder), work_dir(spark, "export-rejected"))
+
+
+def export_growth_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return growth_drivers(_silver_from(spark, folder))
+
+
 def country_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return country_performance(_silver_from(spark, folder))
 

@@ -179,7 +179,7 @@ WHERE Country_Name IS NULL OR Product_Name IS NULL OR Region IS NULL OR Export_V
 
 NEGATIVE_VALUES_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS negative_rows FROM export_records
-WHERE try_cast(trim(Export_Value_USD) AS DECIMAL(38,10)) < 0
+WHERE try_cast(trim(Export_Value_USD) AS DOUBLE) < 0
 """
 
 SILVER_CHECKS_SQL = """
@@ -242,3 +242,36 @@ SELECT Region, Year, Country_Name, Country_Code, Total_Export_Value, Region_Tota
          AS Rank_In_Region
 FROM r
 """
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT Country_Code, Product_Category, Year, CAST(sum(CAST(Export_Value_USD AS DECIMAL(20,2))) AS DOUBLE) AS Total_Export_Value,
+       CAST(count(*) AS BIGINT) AS Shipments
+FROM ({SILVER_SQL}) GROUP BY Country_Code, Product_Category, Year
+"""
+
+REJECTED_RECORDS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN Country_Code IS NULL OR Product_Code IS NULL OR Year IS NULL OR Export_Value_USD IS NULL OR Country_Name IS NULL
+      OR Product_Name IS NULL OR Product_Category IS NULL OR Region IS NULL THEN 'missing_value'
+    WHEN try_cast(trim(Year) AS INTEGER) IS NULL OR NOT coalesce(isfinite(try_cast(trim(Export_Value_USD) AS DOUBLE)), false)
+      OR try_cast(trim(Export_Value_USD) AS DOUBLE) < 0 THEN 'invalid_value'
+    WHEN Country_Code NOT IN (SELECT Country_Code FROM export_countries)
+      OR Product_Code NOT IN (SELECT Product_Code FROM export_products) THEN 'unknown_code' END AS reason
+  FROM export_records
+) WHERE reason IS NOT NULL
+"""
+
+GROWTH_DRIVERS_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+v AS (SELECT Country_Code, Year, Product_Category, sum(CAST(Export_Value_USD AS DECIMAL(20,2))) AS v FROM s GROUP BY ALL),
+y AS (SELECT Country_Code, Year, lag(Year) OVER w AS py, lag(sum(v)) OVER w AS total FROM v GROUP BY Country_Code, Year
+      WINDOW w AS (PARTITION BY Country_Code ORDER BY Year)),
+k AS (SELECT DISTINCT y.Country_Code, y.Year, y.py, y.total, v.Product_Category
+      FROM y JOIN v ON v.Country_Code = y.Country_Code AND v.Year IN (y.Year, y.py) WHERE py IS NOT NULL)
+SELECT k.Country_Code, k.Year, k.Product_Category, k.py AS Prev_Year, CAST(coalesce(a.v, 0) AS DOUBLE) AS Export_Value,
+       CAST(coalesce(b.v, 0) AS DOUBLE) AS Prev_Export_Value, CAST(coalesce(a.v, 0) - coalesce(b.v, 0) AS DOUBLE) AS Change_USD,
+       CASE WHEN k.total <> 0 THEN CAST(coalesce(a.v, 0) - coalesce(b.v, 0) AS DOUBLE) / CAST(k.total AS DOUBLE) * 100 END AS Growth_Points
+FROM k LEFT JOIN v a ON a.Country_Code = k.Country_Code AND a.Year = k.Year AND a.Product_Category = k.Product_Category
+LEFT JOIN v b ON b.Country_Code = k.Country_Code AND b.Year = k.py AND b.Product_Category = k.Product_Category
+"""

@@ -164,6 +164,29 @@ def record_check(table: VersionedTable, check: str) -> DataFrame:
     return recorded
 
 
+def version_diff(table: VersionedTable, before: int, after: int) -> DataFrame:
+    """Orders that differ between two versions: ``order_id``, ``change`` and ``changed_columns``.
+
+    ``change`` is 'added' (only in ``after``), 'removed' (only in ``before``) or 'updated'; only an updated
+    order lists its changed columns, in table order. NULL equals NULL, and a column that one version lacks
+    reads as NULL there. Copies of an order are taken to be equal and count as one. Files that both
+    versions read are not opened, and both sides meet in one aggregation per order.
+    """
+    columns = [c for c in table.schema(max(before, after)).fieldNames() if c != "order_id"]
+    sides = []
+    for name, version, other in (("old", before, after), ("new", after, before)):
+        rows = table.differing(version, other)
+        values = F.struct(*[(F.col(c) if c in rows.columns else F.lit(None)).alias(c) for c in columns])
+        sides.append(rows.select("order_id", values.alias(name)))
+    met = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("old").alias("old"), F.min("new").alias("new"))
+    changed = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]),
+                       lambda c: c.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(changed) > 0, "updated")
+    return met.select("order_id", change.alias("change"), F.when(change == "updated", changed).alias("changed_columns")) \
+        .filter("change IS NOT NULL")
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first and the last ``n`` rows by (order_timestamp, order_id), numbered 1..n from
     each end. Each side is a top-n (no full sort); the numbering runs on those n rows only."""
@@ -257,6 +280,14 @@ def orders_delete_small_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def orders_version_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What cancelling and deleting small orders changed in the grown table."""
+    table = _grown(spark, folder, "orders-diff")
+    grown = table.latest_version()
+    cancel_small(table)
+    return version_diff(table, grown, delete_small(table))
+
+
 def orders_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle(spark, folder, work_dir(spark, "orders-history")).history()
 
@@ -347,6 +378,13 @@ UNION ALL SELECT 'below_300_not_cancelled', 0, true
 UNION ALL SELECT 'null_amount', (SELECT count(*) FROM ({DELETE_SMALL_SQL}) WHERE amount IS NULL), true
 """
 
+VERSION_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM ({BOTH_BATCHES_SQL})), b AS (SELECT DISTINCT * FROM ({DELETE_SMALL_SQL}))
+SELECT a.order_id, CASE WHEN b.order_id IS NULL THEN 'removed' ELSE 'updated' END AS change,
+       CASE WHEN b.order_id IS NULL THEN NULL ELSE ['status'] END AS changed_columns
+FROM a LEFT JOIN b ON a.order_id = b.order_id WHERE b.order_id IS NULL OR a.status IS DISTINCT FROM b.status
+"""
+
 PREVIEW_SQL = f"""
 SELECT * FROM (
   SELECT 'first' AS which,

@@ -15,6 +15,7 @@ from martkit.operators.cleaning import fill_null_constant, fill_null_mean
 from martkit.operators.quality import duplicate_row_stats, null_counts, schema_report
 from martkit.operators.stats import describe
 from martkit.session import work_dir
+from martkit.sources.landing import read_csv_inferred
 from martkit.sources.tables import read_input
 
 TRANSACTION_SCHEMA = (
@@ -30,6 +31,11 @@ def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "retail_transactions")
 
 
+def retail_load_file(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions from a CSV export that declares no types; :func:`retail_etl` can start from them."""
+    return read_csv_inferred(spark, path)
+
+
 def retail_etl(transactions: DataFrame, out: str, extra: DataFrame | None = None) -> DataFrame:
     """Stack extra rows by column name, fill NULL customer ids with the truncated mean and NULL
     promo codes with 'None', type the columns and write JSON records (NULL fields written as

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.scalar import amount_usd, currency_mismatch_flag, parse_local_timestamp, to_utc
-from martkit.operators.quality import QualityGateError, gate_rows, raise_on_failure
+from martkit.operators.quality import QualityGateError, gate_rows, raise_on_failure, union_all
 from martkit.session import work_dir
-from martkit.sources.tables import overwrite_table, read_input, read_table, read_table_or_none, stored
+from martkit.sources.landing import FEED_FORMATS, read_landing
+from martkit.sources.tables import (create_typed_table, overwrite_table, read_input, read_table, read_table_or_none, stored,
+                                    table_path, truncate_reload)
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "unit_price"]
@@ -40,6 +42,7 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_ORDERS = "fact_orders"
 GATES_TABLE = "quality_gates"
+SALES_MART = "sales_mart"
 
 DEFAULT_DAY = "2025-02-03"
 DEFAULT_FIRST = "2025-01-01"
@@ -76,7 +79,8 @@ def day_batch(feed: DataFrame, day) -> DataFrame:
 def staged_orders(orders: DataFrame) -> DataFrame:
     """Landing order lines typed for staging: the timestamp text ('yyyy-MM-dd HH:mm:ss' or with
     'T') becomes a zoneless timestamp."""
-    return orders.withColumn("order_timestamp", parse_local_timestamp("order_timestamp")) \
+    text = F.col("order_timestamp").cast("string")  # files deliver it typed
+    return orders.withColumn("order_timestamp", parse_local_timestamp(text)) \
         .select(*ORDER_COLUMNS, "load_date")
 
 
@@ -97,6 +101,38 @@ def stage_feeds(customers: DataFrame, products: DataFrame, orders: DataFrame, da
     return spark.createDataFrame(rows, "feed string, rows bigint")
 
 
+def load_files(spark: SparkSession, source: str, root: str, database: str) -> DataFrame:
+    """Load every dated landing file under ``source`` into the staging tables of ``database``.
+
+    The typed tables lie under ``root``, partitioned by ``load_date``; daily load and backfill can start from
+    them. All files are read before the first table is replaced, so a value that doesn't fit fails
+    the run with all three tables as they were. Loading the same files again changes nothing. Returns
+    per feed and date the rows, their filled values and the sum of their prices or amounts.
+    """
+    landed = {feed: stored(read_landing(spark, source, feed), "shop-landed") for feed in STAGING_TABLES}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    for feed, rows in landed.items():
+        name = f"{database}.{STAGING_TABLES[feed]}"
+        create_typed_table(spark, name, f"{FEED_FORMATS[feed][1]}, load_date date", table_path(root, STAGING_TABLES[feed]),
+                           ["load_date"])
+        truncate_reload(rows.hint("rebalance", "load_date"), name)
+    return staging_report({feed: spark.table(f"{database}.{table}") for feed, table in STAGING_TABLES.items()})
+
+
+def staging_report(staged: dict[str, DataFrame]) -> DataFrame:
+    """Per feed and load date: rows, values that are neither NULL nor empty text, and the exact sum of
+    ``unit_price`` or ``total_amount`` (NULL for a feed without either)."""
+    parts = []
+    for feed, rows in staged.items():
+        filled = [F.when(F.coalesce(F.col(c).cast("string") != "", F.lit(False)), 1).otherwise(0)
+                  for c in rows.columns if c != "load_date"]
+        amount = next((F.sum(c) for c in ("unit_price", "total_amount") if c in rows.columns), F.lit(None))
+        parts.append(rows.groupBy("load_date").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(sum(filled, F.lit(0))).cast("bigint").alias("filled"),
+            amount.cast("decimal(20,2)").alias("amount")).select(F.lit(feed).alias("feed"), "load_date", "rows", "filled", "amount"))
+    return union_all(parts)
+
+
 def read_staged(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return read_table(spark, root, STAGING_TABLES[feed])
 
@@ -354,6 +390,50 @@ def customer_changes(customers: DataFrame) -> DataFrame:
     return found.filter("email_changed OR country_changed")
 
 
+# ---------------------------------------------------------------- sales mart
+
+
+def known_values(lines: DataFrame, key: str, value: str) -> DataFrame:
+    """When each value of ``value`` was the latest known for its key: ``key, value, since, until``.
+
+    ``lines`` are landing lines; those without a value are passed over, and of several values on one day
+    the alphabetically first counts. The first value also holds for all days before it (``since`` is
+    NULL), the last one from then on (``until`` is NULL). Days that bring the same value again add no row.
+    """
+    daily = lines.filter(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, "load_date").agg(F.min(value).alias(value))
+    by_day = Window.partitionBy(key).orderBy("load_date")
+    changes = daily.withColumn("before", F.lag(value).over(by_day)).filter(F.col("before").isNull() | (F.col("before") != F.col(value)))
+    return changes.select(key, value, F.when(F.col("before").isNotNull(), F.col("load_date")).alias("since"),
+                          F.lead("load_date").over(by_day).alias("until"))
+
+
+def as_of(facts: DataFrame, known: DataFrame, key: str, day: str = "order_date") -> DataFrame:
+    """Add to each fact the value known for its key on its day; NULL if there is none. No fact is lost
+    or repeated, as the days of a key's values don't overlap."""
+    own = known.withColumnRenamed(key, "_key")
+    held = (F.col(key) == F.col("_key")) & (F.col("since").isNull() | (F.col(day) >= F.col("since"))) \
+        & (F.col("until").isNull() | (F.col(day) < F.col("until")))
+    return facts.join(own, held, "left").drop("_key", "since", "until")
+
+
+def sales_mart(facts: DataFrame, customers: DataFrame, products: DataFrame, root: str) -> DataFrame:
+    """Write daily orders, quantity and revenue per customer country and product category, as both were
+    known on the order's date. Replaces an earlier mart.
+
+    Facts are added up per day, customer and product before they meet the histories, so a customer
+    with a large share of the orders costs one row per day and product.
+    """
+    daily = facts.groupBy("order_date", "customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"), F.sum("total_amount_usd").alias("revenue"))
+    named = as_of(as_of(daily, known_values(customers, "customer_id", "country"), "customer_id"),
+                  known_values(products, "product_id", "category"), "product_id")
+    mart = named.groupBy("order_date", "country", "category").agg(
+        F.sum("orders").cast("bigint").alias("orders"), F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue_usd"))
+    overwrite_table(mart, root, SALES_MART)
+    return read_table(facts.sparkSession, root, SALES_MART)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -472,6 +552,11 @@ def shop_quality_gates_job(spark: SparkSession, folder: str) -> DataFrame:
                                                                     CUSTOMER_COLUMNS), DEFAULT_GATE_DAY)
 
 
+def shop_sales_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    customers, products, orders = load_feeds(spark, folder)
+    return sales_mart(backfill_facts(orders), customers, products, work_dir(spark, "shop-sales"))
+
+
 def shop_customer_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_changes(read_input(spark, folder, "landing_customers"))
 
@@ -654,3 +739,20 @@ SELECT c.*, coalesce((SELECT list(DISTINCT email ORDER BY email) FROM v WHERE v.
                  AND country IS NOT NULL), []) AS countries
 FROM c WHERE email_changed OR country_changed
 """
+
+SALES_MART_SQL = f"""
+WITH f AS ({BACKFILL_SQL}),
+c AS (SELECT customer_id, load_date, min(country) AS country FROM landing_customers WHERE country IS NOT NULL GROUP BY ALL),
+p AS (SELECT product_id, load_date, min(category) AS category FROM landing_products WHERE category IS NOT NULL GROUP BY ALL),
+named AS (
+  SELECT f.*,
+    coalesce((SELECT arg_max(country, load_date) FROM c WHERE c.customer_id = f.customer_id AND load_date <= order_date),
+             (SELECT arg_min(country, load_date) FROM c WHERE c.customer_id = f.customer_id AND load_date > order_date)) AS country,
+    coalesce((SELECT arg_max(category, load_date) FROM p WHERE p.product_id = f.product_id AND load_date <= order_date),
+             (SELECT arg_min(category, load_date) FROM p WHERE p.product_id = f.product_id AND load_date > order_date)) AS category
+  FROM f
+)
+SELECT order_date, country, category, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(total_amount_usd) AS DECIMAL(20,2)) AS revenue_usd
+FROM named GROUP BY order_date, country, category
+"""

@@ -119,6 +119,19 @@ class VersionedTable:
                  .agg(F.count(F.lit(1)).alias("rows")) for s in row["segments"]]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def differing(self, version: int, other: int) -> DataFrame:
+        """Rows of ``version`` without those in files that ``other`` reads too. Two versions differ only in
+        these rows, so comparing them costs as much as was changed between them."""
+        row, shared = self._require(version), {s["path"]: set(s.get("skip") or []) for s in self._require(other)["segments"]}
+        frames = []
+        for seg in row["segments"]:
+            df = self._segment(seg, row["schema"])
+            if seg["path"] in shared:
+                # Partitions that only the other version has replaced.
+                df = df.filter(self.partition_key().isin(sorted(shared[seg["path"]] - set(seg.get("skip") or []))))
+            frames.append(df)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(*row["columns"])
+
     # ------------------------------------------------------------ writes
 
     def _commit(self, version: int, operation: str, rows: int, schema: StructType, segments) -> None:

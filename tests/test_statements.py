@@ -5,6 +5,7 @@ import pytest
 
 from compare import assert_same_rows
 from martkit.plans import export, export_sql, orders, retail, shop, taxi
+from martkit.streaming import exports
 
 CASES = {
     "export_bronze": (export.export_bronze_job, export_sql.BRONZE_REPORT_SQL),
@@ -75,6 +76,11 @@ CASES = {
     "taxi_refresh": (taxi.taxi_refresh_job, taxi.REFRESH_SQL),
     "taxi_expectation_report": (taxi.taxi_expectation_report_job, taxi.EXPECTATION_REPORT_SQL),
     "taxi_first_weeks": (taxi.taxi_first_weeks_job, taxi.FIRST_WEEKS_SQL),
+    "export_rejected_records": (export.export_rejected_records_job, export_sql.REJECTED_RECORDS_SQL),
+    "export_growth_drivers": (export.export_growth_drivers_job, export_sql.GROWTH_DRIVERS_SQL),
+    "export_marts_stream": (exports.export_marts_stream_job, export_sql.CATEGORY_TOTALS_SQL),
+    "shop_sales_mart": (shop.shop_sales_mart_job, shop.SALES_MART_SQL),
+    "orders_version_diff": (orders.orders_version_diff_job, orders.VERSION_DIFF_SQL),
     "export_region_share": (export.export_region_share_job, export_sql.REGION_SHARE_SQL),
     "taxi_late_arrivals": (taxi.taxi_late_arrivals_job, taxi.LATE_ARRIVALS_SQL),
 }
@@ -83,7 +89,7 @@ CASES = {
 # different rows, and these jobs fail before writing in that case.
 FAIL_ON_ODD = {"shop_dim_products", "shop_fact_orders", "shop_daily_load", "shop_replace_day", "shop_backfill",
                "shop_quality_gates", "shop_order_volume", "shop_null_key_check", "shop_daily_revenue",
-               "shop_currency_mismatch_report"}
+               "shop_currency_mismatch_report", "shop_sales_mart"}
 
 # The lifecycle replays are slow; one scale is enough for them.
 LIFECYCLE = {"orders_history", "orders_post_change_checks", "orders_version_read"}
