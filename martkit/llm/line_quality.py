@@ -51,13 +51,17 @@ def text_measures(docs: DataFrame, text: str) -> DataFrame:
         words_in_repeats(F.col("words")).alias("n_repeat_words")).drop("words", "filled")
 
 
+def line_hash(line: Column) -> Column:
+    """Hash of a line; case, digits and spacing are ignored. Null for a blank one."""
+    return F.when(line.rlike(FILLED), F.xxhash64(F.trim(F.lower(F.regexp_replace(line, r"[\s\d]+", " ")))))
+
+
 def hashed_lines(text: str) -> Column:
-    """Hashes of the lines that ``NEXT_LINE`` separates; case, digits and spacing are ignored.
+    """Hashes of the lines that ``NEXT_LINE`` separates.
 
     Blank lines belong to the line before them. Only the first line can be blank; its hash is null.
     """
-    normal = lambda line: F.trim(F.lower(F.regexp_replace(line, r"[\s\d]+", " ")))
-    return F.transform(F.split(text, NEXT_LINE), lambda line: F.when(line.rlike(FILLED), F.xxhash64(normal(line))))
+    return F.transform(F.split(text, NEXT_LINE), line_hash)
 
 
 def common_lines(docs: DataFrame, host: str, text: str, least_docs: int, share: float, most_docs: int) -> DataFrame:
@@ -84,24 +88,21 @@ def remove_common_lines(docs: DataFrame, host: str = "source", text: str = "text
     """
     rows = docs.select(F.col(host).alias("host"), F.coalesce(text, F.lit("")).alias("text"))
     common = common_lines(rows, "host", "text", least_docs, share, most_docs)
-    lines = rows.select("host", F.xxhash64("text").alias("content"), F.posexplode(hashed_lines("text")).alias("place", "line"))
-    # Marks are stored, so that texts are only shuffled to meet them when there are too many to broadcast.
+    # One list per host is far smaller than the texts. It is stored, so that the planner knows its size and
+    # sends it to the texts; only lists too large for that make texts move to meet them.
     folder = work_dir(docs.sparkSession, "common-lines")
-    (lines.join(common, lines.host.eqNullSafe(common.host) & (lines.line == common.line))
-     .groupBy(lines.host.alias("host_"), F.col("content").alias("content_")).agg(F.collect_set("place").alias("places_"))
-     .write.parquet(folder))
-    marks = docs.sparkSession.read.parquet(folder)
+    common.groupBy("host").agg(F.collect_set("line").alias("common_")).withColumnRenamed("host", "host_").write.parquet(folder)
+    lists = docs.sparkSession.read.parquet(folder)
 
-    whole = F.coalesce(docs[text], F.lit(""))
-    marked = docs.join(marks, docs[host].eqNullSafe(F.col("host_")) & (F.xxhash64(whole) == F.col("content_")), "left")
+    met = docs.join(lists, docs[host].eqNullSafe(F.col("host_")), "left")
     whole = F.coalesce(F.col(text), F.lit(""))
-    rest = let(F.split(whole, NEXT_LINE), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places_")), lambda i: F.get(lines, i)), "\n"))
+    is_common = lambda line: F.coalesce(F.array_contains("common_", line_hash(line)), F.lit(False))
+    kept = let(F.split(whole, NEXT_LINE), lambda lines: let(F.filter(lines, lambda line: ~is_common(line)), lambda left: F.when(
+        F.size(left) < F.size(lines), F.array_join(left, "\n"))))
     size = lambda value: F.length(F.array_join(F.filter(F.split(value, "\n"), lambda x: x.rlike(FILLED)), ""))
-    untouched = F.col("places_").isNull()
-    cut = marked.select(*docs.columns, "places_", F.when(untouched, whole).otherwise(rest).alias("left_text"))
-    return cut.select(*docs.columns, "left_text", F.when(untouched, whole.rlike(FILLED).cast("double")).otherwise(
-        size(F.col("left_text")) / size(whole)).alias("left_share"))
+    cut = met.select(*docs.columns, F.when(F.col("common_").isNotNull(), kept).alias("cut_"))
+    return cut.select(*docs.columns, F.coalesce("cut_", whole).alias("left_text"), F.when(
+        F.col("cut_").isNull(), whole.rlike(FILLED).cast("double")).otherwise(size(F.col("cut_")) / size(whole)).alias("left_share"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", least_docs: int = 10,
