@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -21,8 +22,8 @@ from martkit.llm.signature_tree import linking_pairs
 from martkit.session import work_dir
 
 # Shingles held in memory at a time: of a run of documents, of a share of all values, and of compared sets.
-RUN_SHINGLES, SHARE_SHINGLES, TILE_SHINGLES = 1_000_000, 6_000_000, 1_500_000
-KNOWN_WORDS = 1_000_000
+RUN_SHINGLES, SHARE_SHINGLES, TILE_SHINGLES = 1_000_000, 3_000_000, 1_500_000
+KNOWN_WORDS = 200_000
 # Keys up to this number are sent to all tasks; more are joined by shuffle.
 SENT_KEYS = 2_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -119,14 +120,20 @@ def _count_shared(group: pa.Table) -> pa.Table:
     group = group.filter(group["documents"].is_null())
     if not group.num_rows:
         return out
-    read = lambda name: [np.frombuffer(v.as_py(), np.uint32) for v in group[name]]
     cuts = np.cumsum([0, *group["size"].to_pylist()])
-    owners = np.concatenate([np.where(o > 0, o + before, 0) for o, before in zip(read("owners"), cuts)])
-    values = np.concatenate(read("values"))
-    order = np.argsort(values, kind="stable")
-    values = values[order]
-    same = values[1:] == values[:-1]
-    shared = np.bincount(owners[order][np.append(same, False) | np.append(False, same)].astype(np.int64), minlength=cuts[-1] + 1)[1:]
+    # Value and owner share one number, so that they are sorted in place.
+    held = np.empty(pc.sum(pc.binary_length(group["values"])).as_py() // 4, np.uint64)
+    at = 0
+    for values, owners, before in zip(group["values"], group["owners"], cuts.tolist()):
+        owner = np.frombuffer(owners.as_buffer(), np.uint32)
+        held[at:at + len(owner)] = np.frombuffer(values.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
+        held[at:at + len(owner)] |= np.where(owner > 0, owner + np.uint32(before), np.uint32(0))
+        at += len(owner)
+    held.sort()
+    same = (held[1:] ^ held[:-1]) >> np.uint64(32) == 0
+    several = np.append(same, False)
+    several[1:] |= same
+    shared = np.bincount((held[several] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=cuts[-1] + 1)[1:]
     counted = pa.table({"run": group["run"], "documents": pa.nulls(group.num_rows, out["documents"].type),
                         "shared": pa.array([_counts(shared[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
     return pa.concat_tables([out, counted])
