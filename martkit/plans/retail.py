@@ -16,7 +16,7 @@ from martkit.operators.quality import duplicate_row_stats, null_counts, schema_r
 from martkit.operators.stats import describe
 from martkit.session import work_dir
 from martkit.sources.landing import read_csv_inferred
-from martkit.sources.tables import read_input
+from martkit.sources.tables import read_input, stored
 
 TRANSACTION_SCHEMA = (
     "transaction_id bigint, store_id bigint, store_name string, date string, product_id bigint, "
@@ -49,6 +49,27 @@ def retail_etl(transactions: DataFrame, out: str, extra: DataFrame | None = None
     return transactions.sparkSession.read.schema(TRANSACTION_SCHEMA).json(out)
 
 
+def fill_gaps(transactions: DataFrame) -> DataFrame:
+    """Fill missing totals, prices and stores from the values that settle them; all else stays as it is.
+
+    A total is quantity times price, a price total over quantity (unless that is 0). A store's name is the one that
+    all named rows of its id agree on, and its id the one that all rows of its name agree on. Only
+    stored values fill others, so the order of rows doesn't matter and a second run changes nothing.
+    """
+    pairs = stored(transactions.filter("store_id IS NOT NULL AND store_name IS NOT NULL").select("store_id", "store_name").distinct(),
+                   "retail-stores")
+
+    def settled(by: str, value: str, name: str) -> DataFrame:
+        return pairs.groupBy(F.col(by).alias(f"_{by}")).agg(F.min(value).alias(name), F.count(F.lit(1)).alias("_n")) \
+            .filter("_n = 1").drop("_n")
+
+    named = transactions.join(settled("store_id", "store_name", "_name"), F.col("store_id") == F.col("_store_id"), "left") \
+        .join(settled("store_name", "store_id", "_id"), F.col("store_name") == F.col("_store_name"), "left")
+    filled = {"store_id": F.col("_id"), "store_name": F.col("_name"), "total": F.col("quantity") * F.col("unit_price"),
+              "unit_price": F.try_divide("total", "quantity")}
+    return named.select(*[F.coalesce(c, filled[c]).alias(c) if c in filled else c for c in transactions.columns])
+
+
 def store_window_filter(df: DataFrame, store: int = 3, min_total: float = 5.0,
                         start: str = "2025-10-03", end: str = "2025-10-26") -> DataFrame:
     """One store's transactions with total strictly above ``min_total`` and ISO date between
@@ -89,6 +110,10 @@ def retail_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     return retail_etl(load_transactions(spark, folder), work_dir(spark, "retail-etl"))
 
 
+def retail_fill_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fill_gaps(load_transactions(spark, folder))
+
+
 def retail_store_window_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_window_filter(load_transactions(spark, folder))
 
@@ -201,3 +226,14 @@ SELECT transaction_id, store_id, store_name, date, product_id, product_name, qua
        coalesce(promo_code, 'None') AS promo_code
 FROM retail_transactions
 """
+
+FILL_GAPS_SQL = """
+WITH n AS (SELECT store_id, min(store_name) AS name FROM retail_transactions WHERE store_id IS NOT NULL GROUP BY store_id
+           HAVING count(DISTINCT store_name) = 1),
+i AS (SELECT store_name, min(store_id) AS id FROM retail_transactions WHERE store_name IS NOT NULL GROUP BY store_name
+      HAVING count(DISTINCT store_id) = 1)
+SELECT t.* REPLACE (coalesce(t.store_id, i.id) AS store_id, coalesce(t.store_name, n.name) AS store_name,
+                    coalesce(total, quantity * unit_price) AS total,
+                    coalesce(unit_price, CASE WHEN quantity <> 0 THEN total / quantity END) AS unit_price)
+FROM retail_transactions t LEFT JOIN n ON t.store_id = n.store_id LEFT JOIN i ON t.store_name = i.store_name
+"""

@@ -43,6 +43,8 @@ DIM_PRODUCTS = "dim_products"
 FACT_ORDERS = "fact_orders"
 GATES_TABLE = "quality_gates"
 SALES_MART = "sales_mart"
+CUSTOMER_HISTORY = "customer_history"
+CONTRADICTIONS = "customer_contradictions"
 
 DEFAULT_DAY = "2025-02-03"
 DEFAULT_FIRST = "2025-01-01"
@@ -434,6 +436,47 @@ def sales_mart(facts: DataFrame, customers: DataFrame, products: DataFrame, root
     return read_table(facts.sparkSession, root, SALES_MART)
 
 
+# ---------------------------------------------------------------- customers over time
+
+
+def customer_history(customers: DataFrame, root: str) -> DataFrame:
+    """Write every version of each customer's details with the dates it was valid.
+
+    Successive days with equal details are one version; ``valid_to`` is the day before the next one, NULL
+    for the last. A day on which a customer has different details doesn't count for that customer: its
+    lines go to a table of their own and the version before stays valid. Both tables replace earlier ones.
+    """
+    details = CUSTOMER_COLUMNS[1:]
+    daily = customers.select("customer_id", "load_date", F.struct(*details).alias("state")).distinct() \
+        .groupBy("customer_id", "load_date").agg(F.min("state").alias("state"), F.count(F.lit(1)).alias("states"))
+    doubtful = daily.filter("states > 1").select(F.col("customer_id").alias("_id"), F.col("load_date").alias("_day"))
+    overwrite_table(customers.join(doubtful, F.col("customer_id").eqNullSafe(F.col("_id")) & (F.col("load_date") == F.col("_day")),
+                                   "left_semi"), root, CONTRADICTIONS)
+    by_day = Window.partitionBy("customer_id").orderBy("load_date")
+    versions = daily.filter("states = 1").withColumn("before", F.lag("state").over(by_day)) \
+        .filter(~F.col("before").eqNullSafe(F.col("state")))
+    dated = versions.select("customer_id", *[F.col(f"state.{c}").alias(c) for c in details], F.col("load_date").alias("valid_from"),
+                            F.date_sub(F.lead("load_date").over(by_day), 1).alias("valid_to"))
+    overwrite_table(dated, root, CUSTOMER_HISTORY)
+    return read_table(customers.sparkSession, root, CUSTOMER_HISTORY)
+
+
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """How many customers of each week's new ones order again ``weeks_later``.
+
+    A customer is new in the week (from Monday) of the earliest order. Facts without customer or order
+    time are left out. Orders are first reduced to one row per customer and week.
+    """
+    day = F.col("order_timestamp_utc").cast("date")
+    weeks = facts.filter("customer_id IS NOT NULL AND order_timestamp_utc IS NOT NULL") \
+        .select("customer_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counted = cohorts.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return counted.withColumn("cohort_customers", size)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -557,6 +600,14 @@ def shop_sales_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_mart(backfill_facts(orders), customers, products, work_dir(spark, "shop-sales"))
 
 
+def shop_customer_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_history(read_input(spark, folder, "landing_customers"), work_dir(spark, "shop-history"))
+
+
+def shop_customer_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_retention(_backfilled(spark, folder))
+
+
 def shop_customer_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_changes(read_input(spark, folder, "landing_customers"))
 
@@ -756,3 +807,22 @@ SELECT order_date, country, category, CAST(count(*) AS BIGINT) AS orders, CAST(s
        CAST(sum(total_amount_usd) AS DECIMAL(20,2)) AS revenue_usd
 FROM named GROUP BY order_date, country, category
 """
+
+CUSTOMER_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, load_date, (first_name, last_name, email, signup_date, country) AS s,
+                  first_name, last_name, email, signup_date, country FROM landing_customers),
+one AS (SELECT * FROM d QUALIFY count(*) OVER (PARTITION BY customer_id, load_date) = 1),
+v AS (SELECT * FROM one WINDOW w AS (PARTITION BY customer_id ORDER BY load_date)
+      QUALIFY row_number() OVER w = 1 OR lag(s) OVER w IS DISTINCT FROM s)
+SELECT customer_id, first_name, last_name, email, signup_date, country, load_date AS valid_from,
+       CAST(lead(load_date) OVER (PARTITION BY customer_id ORDER BY load_date) - 1 AS DATE) AS valid_to FROM v
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', order_timestamp_utc) AS DATE) AS week FROM ({BACKFILL_SQL})
+           WHERE customer_id IS NOT NULL AND order_timestamp_utc IS NOT NULL),
+c AS (SELECT customer_id, min(week) AS cohort_week FROM w GROUP BY customer_id),
+n AS (SELECT cohort_week, count(*) AS cohort_customers FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS customers, any_value(cohort_customers) AS cohort_customers
+FROM w JOIN c USING (customer_id) JOIN n USING (cohort_week) GROUP BY 1, 2
+"""

@@ -51,6 +51,10 @@ def taxi_top_rides_job(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_sink(spark, f"{root}/{T.TOP3}", T.TOP3_SCHEMA)
 
 
+def taxi_overcharged_rides_job(spark: SparkSession, folder: str) -> DataFrame:
+    return T.overcharged_rides(T.bronze_rows(_trips(spark, folder)))
+
+
 def taxi_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return T.refresh(spark, folder, work_dir(spark, "taxi-refresh"), SOURCE_GLOB)
 
@@ -120,3 +124,11 @@ UNION ALL SELECT 'silver_flagged_rides', count(*) FROM ({FLAGGED_SQL})
 UNION ALL SELECT 'silver_weekly_stats', count(*) FROM ({WEEKLY_STATS_SQL})
 UNION ALL SELECT 'gold_top3_rides', count(*) FROM ({TOP_RIDES_SQL})
 """
+
+OVERCHARGED_RIDES_SQL = """
+WITH r AS (SELECT *, floor(trip_distance) AS miles FROM taxi_trips
+           WHERE trip_distance > 0 AND isfinite(trip_distance) AND isfinite(fare_amount) AND fare_amount > 0),
+u AS (SELECT miles, quantile_disc(fare_amount, 0.5) AS usual_fare FROM r GROUP BY miles)
+SELECT tpep_pickup_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip, usual_fare
+FROM r JOIN u USING (miles) WHERE fare_amount > 2 * usual_fare
+"""

@@ -11,11 +11,11 @@ same code serves scheduled catch-up runs and tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.scalar import week_start
-from martkit.sources.tables import overwrite_table, read_table, read_table_or_none
+from martkit.functions.scalar import is_finite, week_start
+from martkit.sources.tables import overwrite_table, read_table, read_table_or_none, stored
 
 TRIP_SCHEMA = ("tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double, "
                "fare_amount double, pickup_zip int, dropoff_zip int, arrived_at timestamp")
@@ -93,6 +93,24 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
         F.avg(F.when(~late, F.col("fare_amount"))).alias("avg_fare_on_time"))
 
 
+def overcharged_rides(bronze: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Rides that cost more than ``factor`` times the usual fare of rides as long in whole miles.
+
+    The usual fare is the exact median of all of these, the lower middle one if their number is even.
+    Rides without a finite distance and a finite fare above 0 are left out. Equal fares are counted
+    first, so even the most frequent length is ranked over its different fares only.
+    """
+    rides = bronze.filter(is_finite("trip_distance") & is_finite("fare_amount") & (F.col("fare_amount") > 0)) \
+        .withColumn("miles", F.floor("trip_distance"))
+    fares = rides.groupBy("miles", "fare_amount").agg(F.count(F.lit(1)).alias("rides"))
+    length = Window.partitionBy("miles")
+    upto = F.sum("rides").over(length.orderBy("fare_amount").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = fares.select("miles", "fare_amount", upto.alias("upto"), F.sum("rides").over(length).alias("all_rides"))
+    usual = stored(ranked.filter("2 * upto >= all_rides").groupBy("miles").agg(F.min("fare_amount").alias("usual_fare")), "taxi-usual")
+    return rides.join(usual, "miles").filter(F.col("fare_amount") > F.lit(factor) * F.col("usual_fare")).select(
+        "tpep_pickup_datetime", "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip", "usual_fare")
+
+
 def first_weeks(weekly: DataFrame, k: int = 10) -> DataFrame:
     return weekly.orderBy("week").limit(k)
 

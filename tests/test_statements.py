@@ -81,6 +81,10 @@ CASES = {
     "export_marts_stream": (exports.export_marts_stream_job, export_sql.CATEGORY_TOTALS_SQL),
     "shop_sales_mart": (shop.shop_sales_mart_job, shop.SALES_MART_SQL),
     "orders_version_diff": (orders.orders_version_diff_job, orders.VERSION_DIFF_SQL),
+    "shop_customer_history": (shop.shop_customer_history_job, shop.CUSTOMER_HISTORY_SQL),
+    "shop_customer_retention": (shop.shop_customer_retention_job, shop.CUSTOMER_RETENTION_SQL),
+    "taxi_overcharged_rides": (taxi.taxi_overcharged_rides_job, taxi.OVERCHARGED_RIDES_SQL),
+    "retail_fill_gaps": (retail.retail_fill_gaps_job, retail.FILL_GAPS_SQL),
     "export_region_share": (export.export_region_share_job, export_sql.REGION_SHARE_SQL),
     "taxi_late_arrivals": (taxi.taxi_late_arrivals_job, taxi.LATE_ARRIVALS_SQL),
 }
@@ -89,7 +93,8 @@ CASES = {
 # different rows, and these jobs fail before writing in that case.
 FAIL_ON_ODD = {"shop_dim_products", "shop_fact_orders", "shop_daily_load", "shop_replace_day", "shop_backfill",
                "shop_quality_gates", "shop_order_volume", "shop_null_key_check", "shop_daily_revenue",
-               "shop_currency_mismatch_report", "shop_sales_mart"}
+               "shop_currency_mismatch_report", "shop_sales_mart",
+               "shop_customer_retention"}
 
 # The lifecycle replays are slow; one scale is enough for them.
 LIFECYCLE = {"orders_history", "orders_post_change_checks", "orders_version_read"}
