@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.sources.tables import stored
+
 # Bytes of payload and records that an archive file gets on average. One task reads a file.
 FILE_BYTES, FILE_RECORDS = 64_000_000, 20_000
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -80,7 +82,7 @@ def write_archive(records: DataFrame, path: str, packed: bool = False, mean_byte
 
 
 def records_in(archive: bytes):
-    """Yield the header fields, the HTTP head, the payload and all bytes of every record."""
+    """Yield the header fields, the HTTP head, the payload and all parts of every record."""
     with gzip.open(io.BytesIO(archive)) as source:
         while line := source.readline():
             if not line.startswith(b"WARC/"):
@@ -92,7 +94,7 @@ def records_in(archive: bytes):
                 fields[name] = value.strip()
             block = source.read(int(fields["Content-Length"]))
             head, _, payload = block.partition(b"\r\n\r\n")
-            yield fields, head, payload, b"".join([*lines, b"\r\n", block, b"\r\n\r\n"])
+            yield fields, head, payload, (*lines, b"\r\n", block, b"\r\n\r\n")
 
 
 def read_archive(spark: SparkSession, path: str, payloads: bool = False, packed: bool = False) -> DataFrame:
@@ -115,7 +117,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = False, packed:
                     size = int(head.lower().partition(b"content-length:")[2].split(b"\r\n")[0] or len(payload))
                     plain = fields.get("WARC-Type") == "response" and "WARC-Payload-Digest" in fields
                     values = [size if field is None else fields.get(field) for field in FIELDS]
-                    rows.append(dict(zip(names, [record_key(fields["WARC-Record-ID"]), *values, payload, None if plain else record])))
+                    rows.append(dict(zip(names, [record_key(fields["WARC-Record-ID"]), *values, payload, None if plain or not payloads else b"".join(record)])))
                     if packed:
                         rows[-1]["payload"] = zlib.compress(payload, 1)
                     held += len(payload) if payloads else 0
@@ -157,7 +159,8 @@ def resolve_revisits(spark: SparkSession, source: str, target: str, least_bytes:
     """
     headers = read_archive(spark, source).where("type IN ('response', 'revisit') AND digest IS NOT NULL")
     shared = F.when(F.col("size") >= least_bytes, F.col("digest")).otherwise(F.col("id"))
-    headers = headers.withColumn("group", shared)
+    # Stored, so that archives are unpacked once for all uses of their headers.
+    headers = stored(headers.withColumn("group", shared), "archive-headers")
     responses = headers.where("type = 'response'")
     kept = responses.groupBy("group").agg(F.max(F.struct("key", "id", "uri", "date")).alias("kept"))
     revisits = (headers.join(kept, "group").where(F.col("id") != F.col("kept.id"))
