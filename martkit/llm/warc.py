@@ -158,13 +158,15 @@ def resolve_revisits(spark: SparkSession, source: str, target: str, least_bytes:
     many records share does not gather anywhere; payloads move only for the records that keep them.
     """
     headers = read_archive(spark, source).where("type IN ('response', 'revisit') AND digest IS NOT NULL")
-    shared = F.when(F.col("size") >= least_bytes, F.col("digest")).otherwise(F.col("id"))
     # Stored, so that archives are unpacked once for all uses of their headers.
-    headers = stored(headers.withColumn("group", shared), "archive-headers")
+    headers = stored(headers.drop("refers_to", "refers_to_uri", "refers_to_date"), "archive-headers")
+    # Smaller payloads are groups of their own. In any group with a revisit, the group is the digest.
+    shared = F.when(F.col("size") >= least_bytes, F.col("digest")).otherwise(F.col("id"))
+    headers = headers.withColumn("group", shared).drop("digest")
     responses = headers.where("type = 'response'")
     kept = responses.groupBy("group").agg(F.max(F.struct("key", "id", "uri", "date")).alias("kept"))
     revisits = (headers.join(kept, "group").where(F.col("id") != F.col("kept.id"))
-                .withColumns({"type": F.lit("revisit"), "refers_to": F.col("kept.id"), "refers_to_uri": F.col("kept.uri"),
+                .withColumns({"type": F.lit("revisit"), "digest": F.col("group"), "refers_to": F.col("kept.id"), "refers_to_uri": F.col("kept.uri"),
                               "refers_to_date": F.col("kept.date"), "payload": F.lit(None).cast("binary"),
                               "raw": F.lit(None).cast("binary")})
                 .drop("group", "kept"))
