@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -23,14 +24,19 @@ SYMBOLS = len(LETTERS) + 1  # the last one is anything else, which also bounds w
 STORED_WORDS = 150_000
 # Distinct words counted by a task before it hands the counts over.
 COUNTED_WORDS = 100_000
-LONGEST_DISGUISE = 32
-SPACED = re.compile(r"(?<!\S)\S(?:[^\S\n]\S){3,}(?!\S)")
+# Log probabilities of what a disguise does to a text: a lookalike, a break dropped from between
+# letters, and a break put back between them. The last is that of any word of the lexicon.
+LOOKALIKE, DROPPED_BREAK, ADDED_BREAK, KNOWN_WORD = -1.0, -1.5, -4.0, -8.0
+CODE_SIGN = -float(np.log(36))  # of each sign of a code made of 26 letters and 10 digits
 _CODES = np.full(256, SYMBOLS - 1, dtype=np.int64)
 _CODES[[ord(c) for c in LETTERS]] = range(len(LETTERS))
 
 
 class LetterModel:
-    """Smoothed probabilities of a letter after the two before it."""
+    """Smoothed probabilities of a letter after the two before it, and of a few words as a whole."""
+
+    words: frozenset[str] = frozenset()
+    beginnings: frozenset[str] = frozenset()
 
     def __init__(self, counts: np.ndarray):
         counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
@@ -45,45 +51,91 @@ class LetterModel:
             return np.zeros(SYMBOLS ** 3, dtype=np.int64)
         return np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=SYMBOLS ** 3)
 
-    def restore(self, disguised: str) -> str:
-        """The likeliest letters behind a word written with lookalikes or stretched letters.
+    def learn_words(self, words: set[str]) -> None:
+        """Remember whole words, and beginnings of words, which end with ``*``."""
+        self.words = frozenset(words)
+        self.beginnings = frozenset(w[:n] for w in (word.rstrip("*") for word in words) for n in range(1, len(w) + 1))
+
+    def _steps(self, state: tuple, letter: str):
+        """States after one more letter or break, with log probabilities.
 
-        Every position offers the letters its sign can stand for, and a letter repeated three times
-        or more may have been meant once or twice. Viterbi search over the last two letters finds
-        the best path through these choices.
+        A state is the last two letters and, inside a remembered word, the part of it read so far.
+        """
+        first, second, part = state
+        code = LETTERS.find(letter) % SYMBOLS  # a sign that is no letter counts as an edge
+        if not part or part + "*" in self.words:
+            yield (second, code, ""), self.logs[first][second][code]
+        if letter == " ":
+            if part in self.words:
+                yield (second, code, ""), 0.0
+        elif part + letter in self.beginnings and (part or second == SYMBOLS - 1):
+            yield (second, code, part + letter), 0.0 if part else KNOWN_WORD
+
+    def restore(self, disguised: str) -> tuple[float, str]:
+        """Log probability and text of the likeliest reading of disguised words.
+
+        Viterbi search finds the best path through the ``readings`` of each run of equal signs, in
+        time that grows with the number of runs.
         """
-        edge = SYMBOLS - 1
-        best = {(edge, edge): (0.0, "")}
-        for sign, run in groupby(disguised):
-            length = len(list(run))
-            choices = LOOKALIKES.get(sign, sign)
+        best = {(SYMBOLS - 1, SYMBOLS - 1, ""): (0.0, None)}
+        for options in [*(readings(sign, min(sum(1 for _ in run), 3)) for sign, run in groupby(disguised)), [(" ", 0.0)]]:
             reached: dict[tuple, tuple] = {}
-            for (first, second), (score, text) in best.items():
-                for letter in choices:
-                    code = LETTERS.find(letter) % SYMBOLS  # a sign that is no letter counts as an edge
-                    a, b, total = first, second, score
-                    for copy in range(1, min(length, 2) + 1):
-                        total += self.logs[a][b][code]
-                        a, b = b, code
-                        if (copy == length or length > 2) and total > reached.get((a, b), (-np.inf,))[0]:
-                            reached[a, b] = total, text + letter * copy
+            for state, (score, path) in best.items():
+                for text, cost in options:
+                    ends = [(state, score + cost)]
+                    for letter in text:
+                        ends = [(after, total + more) for at, total in ends for after, more in self._steps(at, letter)]
+                    for after, total in ends:
+                        if after not in reached or total > reached[after][0]:
+                            reached[after] = total, (path, text)
             best = reached
-        return max((score + self.logs[a][b][edge], text) for (a, b), (score, text) in best.items())[1]
+        score, path = max(best.values(), key=lambda found: found[0])
+        texts = []
+        while path:
+            path, text = path
+            texts.append(text)
+        return score, " ".join("".join(reversed(texts)).split())
+
+
+@lru_cache(4096)
+def readings(sign: str, length: int) -> list[tuple[str, float]]:
+    """What a run of equal signs may stand for, with log probabilities.
+
+    A break may be real or dropped. Any letter may begin a word of its own, a lookalike stands for
+    one of its letters, and three or more equal letters were meant once or twice.
+    """
+    if sign == " ":
+        return [(" ", 0.0), ("", DROPPED_BREAK)]
+    return [(start + letter * copies, LOOKALIKE * (letter != sign) + cost)
+            for letter in LOOKALIKES.get(sign, sign) for copies in ((1, 2) if length > 2 else (length,))
+            for start, cost in (("", 0.0), (" ", ADDED_BREAK))]
 
 
 _PLAIN = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[a-z0-9@$!|+]+")
 _STRETCHED = re.compile(r"(.)\1\1")
+_BREAKS = re.compile(r"[^\w@$!|+]+|_+")
+_BEFORE, _AFTER = ".,;:?\"'()[]{}*#%&-_<>/\\", ".,;:?!\"'()[]{}*#%&|-_<>/\\"
+# One letter for all letters and lookalikes that can stand for one another, and 6 for other letters.
+_SHAPES = bytes.maketrans("".join(LOOKALIKES).encode() + b"l" + bytes(range(128, 256)),
+                          "".join(letters[0] for letters in LOOKALIKES.values()).encode() + b"i" + b"6" * 128)
+
+
+def shape(text: str) -> str:
+    return text.encode("latin-1", "replace").translate(_SHAPES).decode("ascii")
 
 
-def restore_word(word: str, letters: LetterModel) -> str:
-    """A lower-case word without punctuation at its ends, with any disguise removed."""
-    core = word.strip(".,;:?!\"'()[]{}*#%&|-_<>/\\")
-    if _PLAIN.fullmatch(core) and not _STRETCHED.search(core):
-        return core
-    if len(core) <= LONGEST_DISGUISE and _DISGUISED.fullmatch(core) and sum(map(str.isalpha, core)) * 2 >= len(core):
-        return letters.restore(core)
-    return core
+# What may follow a toxic word's known part: the rest of its word or the next one, and single signs.
+_ENDING = re.compile(r"(?:\S+|\s+[^\W\d_]+)?(?:\s+\S(?!\S))*+")
+
+
+def broken_pattern(words: set[str]) -> str:
+    """Pattern of words whose letters may be repeated and have breaks between them."""
+    rests: dict[str, set[str]] = {}
+    for word in words:
+        rests.setdefault(word[0], set()).add(word.lstrip(word[0]))
+    return "(?:" + "|".join(f"{first}{first}*+" + ("" if "" in rest else f"[\\W_]*+{broken_pattern(rest)}")
+                            for first, rest in sorted(rests.items())) + ")" if words else "(?!)"
 
 
 def parts_of(word: str) -> list[str]:
@@ -95,32 +147,74 @@ class ToxicityModel:
     """Scores text by the weight of its toxic words and how densely they occur."""
 
     def __init__(self, letters: LetterModel, lexicon: dict[str, float], classifier: SparseLogistic | None = None):
-        self.letters, self.lexicon, self.classifier = letters, lexicon, classifier
+        self.letters, self.classifier = letters, classifier
         self.known: dict[str, float] = {}
+        self.learn_words(lexicon)
+
+    def learn_words(self, lexicon: dict[str, float]) -> None:
+        """Take over toxic words and beginnings of words, with their weights."""
+        self.lexicon, self.starts = lexicon, {part[:4] for part in lexicon}
+        spelled = {part for part in lexicon if re.fullmatch(r"[a-z]+\*?", part)}
+        self.letters.learn_words(spelled)
+        self.hidden = re.compile(broken_pattern({shape(part.rstrip("*")) for part in spelled}))
 
     def __getstate__(self):
         return self.__dict__ | {"known": {}}
 
     def restore(self, text: str) -> str:
         """Lower-case text with spaced, stretched and lookalike spellings undone."""
-        text = SPACED.sub(self._join, text.lower())
-        return " ".join(restore_word(word, self.letters) for word in text.split())
+        text, restored, done = text.lower(), [], 0
+        for start, end in self._broken(text):
+            restored += [*map(self.restore_word, text[done:start].split()), self._joined(text[start:end])]
+            done = end
+        return " ".join(filter(None, restored + [*map(self.restore_word, text[done:].split())]))
+
+    def restore_word(self, word: str) -> str:
+        """A lower-case word without punctuation at its ends, with lookalikes and repeats undone.
 
-    def _join(self, spaced: re.Match) -> str:
-        signs = "".join(spaced[0].split())
-        return signs if _DISGUISED.fullmatch(signs) and len(set(signs)) > 2 else spaced[0]
+        Words without a letter are numbers. Others are restored unless they are likelier a code.
+        """
+        core = word.lstrip(_BEFORE).rstrip(_AFTER)
+        plain = _PLAIN.fullmatch(core)
+        if plain and not _STRETCHED.search(core) or not _DISGUISED.fullmatch(core) or not any(map(str.isalpha, core)):
+            return core
+        score, text = self.letters.restore(core)
+        return text if plain or score > CODE_SIGN * len(core) else core
+
+    def _joined(self, text: str) -> str:
+        return self.letters.restore(_BREAKS.sub(" ", text.rstrip(_AFTER)).strip())[1]
 
-    def _weight(self, word: str) -> float:
+    def _broken(self, text: str):
+        """Start and end of words whose signs, breaks aside, could spell a toxic word.
+
+        Only there can other word breaks change a score, so only there are they searched.
+        """
+        done = 0
+        for found in self.hidden.finditer(shape(text)):
+            start, end = found.span()
+            if start >= done and (_BREAKS.search(text, start, end) or text[end:end + 1].isspace()):
+                while start > done and not text[start - 1].isspace():
+                    start -= 1
+                done = _ENDING.match(text, end).end()
+                yield start, done
+
+    def _weight(self, restored: str) -> float:
+        return sum(max(self.lexicon.get(part, 0.0) for part in parts_of(word))
+                   for word in restored.split() if word[:4] in self.starts)
+
+    def _look_up(self, word: str) -> float:
         if len(self.known) >= STORED_WORDS:
             self.known = {}
-        found = self.known[word] = max(self.lexicon.get(p, 0.0) for p in parts_of(restore_word(word, self.letters)))
+        found = self.known[word] = self._weight(self.restore_word(word))
         return found
 
     def features(self, text: str | None) -> np.ndarray:
-        words = SPACED.sub(self._join, (text or "").lower()).split()
-        known = self.known
-        weights = [known[w] if w in known else self._weight(w) for w in words]
-        total = sum(weights)
+        text = (text or "").lower()
+        words, known = text.split(), self.known
+        total = sum([known[w] if w in known else self._look_up(w) for w in words])
+        for start, end in self._broken(text):
+            as_written = sum(map(self._look_up, text[start:end].split()))
+            total += max(0.0, self._weight(self._joined(text[start:end])) - as_written)
         return np.array([1.0, np.log1p(total), np.log1p(100.0 * total / (len(words) + 10.0)), np.log1p(len(words)) / 5.0])
 
     def score(self, text: str | None) -> float:
@@ -204,7 +298,7 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, key: str = "doc_id
     model = ToxicityModel(letters, {})
     if sample.agg(F.countDistinct("toxic")).first()[0] < 2:
         return model
-    model.lexicon = word_evidence(sample.where("draw % 2 = 0").select("text", "toxic"), letters)
+    model.learn_words(word_evidence(sample.where("draw % 2 = 0").select("text", "toxic"), letters))
 
     @F.arrow_udf("array<double>")
     def features(column: pa.Array) -> pa.Array:
