@@ -79,10 +79,12 @@ def links_within(fingerprints: DataFrame, radius: int, paired_bucket: int = PAIR
     if radius % 2:
         raise ValueError("the radius must be even")
     keys = F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in covering_masks(radius)]))
-    keyed = fingerprints.select("fp", keys.alias("mask", "key"))
+    # The planner takes the keys for no more rows than the values they come from and would broadcast them
+    # all; merge joins leave them on the workers.
+    keyed = fingerprints.select("fp", keys.alias("mask", "key")).hint("merge")
     shared = keyed.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
     members = keyed.join(shared, ["mask", "key"])
-    few = members.where(F.col("size") <= paired_bucket)
+    few = members.where(F.col("size") <= paired_bucket).hint("merge")
     pairs = (few.withColumnRenamed("fp", "a").join(few.select("mask", "key", F.col("fp").alias("b")), ["mask", "key"])
              .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius))
              .select("a", "b"))
