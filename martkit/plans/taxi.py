@@ -7,11 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.session import work_dir
-from martkit.sources.tables import read_input
+from martkit.sources.tables import read_input, stream_source
 from martkit.streaming import taxi as T
 
-SOURCE_GLOB = "taxi_trips.parquet"
-
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "taxi_trips")
@@ -19,14 +17,14 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def taxi_bronze_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "taxi-bronze")
-    T.ingest_bronze(spark, folder, f"{root}/{T.BRONZE}", f"{root}/_checkpoints/bronze", SOURCE_GLOB)
+    T.ingest_bronze(spark, stream_source(folder, "taxi_trips"), f"{root}/{T.BRONZE}", f"{root}/_checkpoints/bronze")
     return T.read_sink(spark, f"{root}/{T.BRONZE}", T.TRIP_SCHEMA)
 
 
 def taxi_flagged_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "taxi-flagged")
     bronze = f"{root}/{T.BRONZE}"
-    T.ingest_bronze(spark, folder, bronze, f"{root}/_checkpoints/bronze", SOURCE_GLOB)
+    T.ingest_bronze(spark, stream_source(folder, "taxi_trips"), bronze, f"{root}/_checkpoints/bronze")
     T.stream_flagged(spark, bronze, f"{root}/{T.FLAGGED}", f"{root}/_checkpoints/flagged")
     return T.read_sink(spark, f"{root}/{T.FLAGGED}", T.FLAGGED_SCHEMA)
 
@@ -40,7 +38,7 @@ def taxi_weekly_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def taxi_weekly_stats_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "taxi-weekly-stream")
     bronze = f"{root}/{T.BRONZE}"
-    T.ingest_bronze(spark, folder, bronze, f"{root}/_checkpoints/bronze", SOURCE_GLOB)
+    T.ingest_bronze(spark, stream_source(folder, "taxi_trips"), bronze, f"{root}/_checkpoints/bronze")
     T.stream_weekly(spark, bronze, f"{root}/{T.WEEKLY}", f"{root}/_checkpoints/weekly")
     return T.read_sink(spark, f"{root}/{T.WEEKLY}", T.WEEKLY_SCHEMA)
 
@@ -56,7 +54,7 @@ def taxi_overcharged_rides_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def taxi_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    return T.refresh(spark, folder, work_dir(spark, "taxi-refresh"), SOURCE_GLOB)
+    return T.refresh(spark, stream_source(folder, "taxi_trips"), work_dir(spark, "taxi-refresh"))
 
 
 def taxi_expectation_report_job(spark: SparkSession, folder: str) -> DataFrame:

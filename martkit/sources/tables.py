@@ -13,6 +13,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(folder: str, name: str) -> str:
+    """Path from which a stream reads input table ``name``, be it one file or a folder of files.
+
+    It is a pattern that matches only that table, as streams do not take the path of a single file.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

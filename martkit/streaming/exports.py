@@ -14,13 +14,19 @@ from martkit.functions.scalar import exact_sum
 from martkit.plans.export import COUNTRY_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, standardized_records
 from martkit.operators.cleaning import check_columns
 from martkit.session import work_dir
-from martkit.sources.tables import read_input
+from martkit.sources.tables import read_input, stream_source
 
 MART = "export_category_totals"
 MART_SCHEMA = ("Country_Code string, Product_Category string, Year int, Total_Export_Value double, "
                "Shipments bigint")
 # Keeps the keys on the workers' disks instead of in their memory.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # The store copies its files through this class and fails in sessions that name another one for local files.
+    "fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def record_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -58,7 +64,7 @@ def update_mart(records: DataFrame, countries: DataFrame, products: DataFrame, r
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(path)
 
-    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    settings = dict(STATE_STORE)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -78,5 +84,5 @@ def export_marts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after streaming the whole table of export records."""
     countries = check_columns(read_input(spark, folder, "export_countries"), COUNTRY_COLUMNS, "export_countries")
     products = check_columns(read_input(spark, folder, "export_products"), PRODUCT_COLUMNS, "export_products")
-    return update_mart(record_stream(spark, folder, "export_records.parquet"), countries, products,
+    return update_mart(record_stream(spark, stream_source(folder, "export_records")), countries, products,
                        work_dir(spark, "export-stream"), state_partitions=spark.sparkContext.defaultParallelism)

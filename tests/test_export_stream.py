@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.plans import export
+from martkit.plans import export, taxi
 from martkit.sources.tables import read_input
 from martkit.streaming import exports
 
@@ -40,3 +40,25 @@ def test_a_run_that_stopped_repeats_its_batch(spark, sf001, tmp_path):
     commits[-1].with_name(f".{commits[-1].name}.crc").unlink(missing_ok=True)
     mart = exports.update_mart(exports.record_stream(spark, source), countries, products, root, 2)
     assert sorted(map(str, mart.collect())) == before
+
+
+def test_a_table_stored_as_a_folder_of_files_is_streamed_whole(spark, sf001, tmp_path):
+    for name in ("export_records", "export_countries", "export_products", "taxi_trips"):
+        read_input(spark, sf001, name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (exports.export_marts_stream_job, taxi.taxi_bronze_stream_job):
+        found = rows(job(spark, str(tmp_path)))
+        assert found == rows(job(spark, sf001)) and len(found) > 100
+
+
+def test_the_mart_does_not_depend_on_the_session_class_for_local_files(spark, sf001, tmp_path):
+    settings = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        mart = exports.export_marts_stream_job(spark, sf001)
+        assert spark.conf.get("fs.file.impl") == settings["fs.file.impl"]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert mart.count() > 100
