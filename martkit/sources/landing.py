@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.scalar import is_finite, number_text
 from martkit.operators.cleaning import check_columns
+from martkit.session import work_dir
 
 CUSTOMER_DDL = ("customer_id bigint, first_name string, last_name string, email string, signup_date date, "
                 "country string")
@@ -74,18 +75,43 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         for n, c in enumerate(text.columns)])
 
 
+def _array_lines(spark: SparkSession, paths: list[str]) -> tuple[str, list[str]]:
+    """Rewrite JSON arrays of flat records with one record per line, so that many tasks can read them.
+
+    Returns the folder written, partitioned by ``file_name``, and the paths that are not in it: arrays that
+    cannot be cut at every closing brace because they are nested, hold braces in their texts or are broken.
+    """
+    pieces = spark.read.option("lineSep", "}").text(paths)
+    bare = F.regexp_replace(F.regexp_replace("value", r"\\.", ""), r'"[^"]*"', "")
+    end = F.col("value").rlike(r"^\s*\]\s*$")
+    judged = pieces.select(F.col("_metadata.file_path").alias("path"), end.alias("end"), bare.alias("bare")).groupBy("path").agg(
+        (F.bool_and(F.col("end") | F.col("bare").rlike(r'^\s*[\[,]\s*\{[^{}"]*$')) & (F.count_if("end") == 1)
+         & (F.count_if(F.col("bare").rlike(r"^\s*\[")) == 1)).alias("flat")).collect()
+    flat = [unquote(r["path"]) for r in judged if r["flat"]]
+    folder = work_dir(spark, "json-lines")
+    if flat:
+        record = F.regexp_replace(F.regexp_replace("value", r"^\s*[\[,]\s*", ""), r"[\r\n]+", " ")
+        spark.read.option("lineSep", "}").text(flat).where(~end).select(
+            F.col("_metadata.file_name").alias("file_name"), F.concat(record, F.lit("}")).alias("value")
+        ).write.partitionBy("file_name").text(folder)
+    return folder if flat else "", sorted(set(paths) - set(flat))
+
+
 def _read_json_text(spark: SparkSession, path: str, schema: str, files: str) -> DataFrame:
     """JSON files with every field as text. A file holds one array of objects or one object per line.
 
-    Arrays must be read whole, one file per task; files of lines are split over many tasks."""
+    Files of lines are split over many tasks, and so are arrays of flat records. Other arrays are read whole."""
     lines = spark.read.option("pathGlobFilter", files).text(path)
     first = F.substring(F.ltrim("value"), 1, 1)
     # Line breaks inside JSON text are escaped, so only an array's own line starts with a bracket.
     forms = lines.filter(first != "").groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.bool_or(first == "[").alias("array")).collect()
     read = spark.createDataFrame([], f"file_name string, {schema}")
-    for array in (True, False):
-        paths = [unquote(r["path"]) for r in forms if r["array"] == array]
+    arrays = [unquote(r["path"]) for r in forms if r["array"]]
+    cut, whole = _array_lines(spark, arrays) if arrays else ("", [])
+    if cut:
+        read = read.unionByName(spark.read.schema(f"{schema}, file_name string").option("mode", "FAILFAST").json(cut))
+    for array, paths in ((True, whole), (False, [unquote(r["path"]) for r in forms if not r["array"]])):
         if paths:
             found = spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", array).json(paths)
             read = read.unionByName(found.select(F.col("_metadata.file_name").alias("file_name"), *found.columns))

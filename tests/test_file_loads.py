@@ -59,6 +59,26 @@ def test_landing_files_fill_typed_tables_once(spark, tmp_path):
     spark.sql("DROP DATABASE loads_a CASCADE")
 
 
+@pytest.mark.parametrize("indent", [None, 1])
+def test_arrays_are_split_over_tasks_unless_their_texts_hold_braces(spark, tmp_path, indent):
+    orders = [{**ORDER, "order_id": n, "currency": 'U"S\\ [D],\n é'} for n in range(2000)]
+    odd = [{**ORDER, "order_id": n, "currency": "{a}, {", "status": "x}"} for n in range(2000, 2003)]
+    write(f"{tmp_path}/orders/orders_20250101.json", json.dumps(orders, indent=indent))
+    write(f"{tmp_path}/orders/orders_20250102.json", json.dumps(odd, indent=indent))
+    write(f"{tmp_path}/orders/orders_20250103.json", "[]")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = landing.read_landing(spark, str(tmp_path), "orders")
+        assert rows.rdd.getNumPartitions() > 20
+        found = {r.order_id: (r.currency, r.status, r.load_date.day) for r in rows.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {o["order_id"]: (o["currency"], o["status"], day) for day, part in ((1, orders), (2, odd)) for o in part}
+    write(f"{tmp_path}/orders/orders_20250101.json", json.dumps(orders)[:-1])
+    with pytest.raises(Exception, match="orders_20250101.json"):
+        landing.read_landing(spark, str(tmp_path), "orders").collect()
+
+
 def test_export_files_keep_every_value_and_name_what_is_missing(spark, tmp_path):
     fact = {c: "x" for c in reversed(export.FACT_COLUMNS)} | {"Month": "03", "Product_Name": 'a "b",\nc ', "Region": "", "Extra": "1"}
     quoted = lambda values: ",".join('"' + v.replace('"', '""') + '"' for v in values) + "\n"
