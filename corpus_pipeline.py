@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows = spark.read.parquet(root)
     groups = simhash.near_duplicate_groups(rows, key="row_key", width=4, radius=4)
     kept = groups.where("row_key = component_id").select(F.col("row_key.row").alias("kept_row"))
-    return rows.join(kept, F.col("row_key.row") == F.col("kept_row"), "left_semi").select(*docs.columns)
+    # One key for each row that stays: too many to broadcast.
+    return rows.join(kept.hint("merge"), F.col("row_key.row") == F.col("kept_row"), "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

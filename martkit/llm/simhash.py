@@ -111,9 +111,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     marked = docs.select(F.col(key).alias("key"), fingerprint(F.col(text), width).alias("fp")).checkpoint()
     nodes = marked.groupBy("fp").agg(F.min("key").alias("first"))
     grouped = connected_components(links_within(nodes.select("fp"), radius))
-    reached = nodes.join(grouped.withColumnRenamed("node", "fp"), "fp", "left").select(
+    # The planner judges these tables by the size of the stored texts. Copies are stored in little space, so it
+    # would broadcast millions of rows; merge joins leave them on the workers.
+    reached = nodes.hint("merge").join(grouped.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component"))
     named = reached.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = reached.join(named, "component").select("fp", "component_id")
-    return marked.join(labels, "fp").select(
+    labels = reached.hint("merge").join(named, "component").select("fp", "component_id")
+    return marked.hint("merge").join(labels, "fp").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
