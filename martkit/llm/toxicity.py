@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = len(LETTERS) + 1  # the last one is anything else, which also bounds words
 STORED_WORDS = 150_000
+STORED_MOVES = 100_000
 # Distinct words counted by a task before it hands the counts over.
 COUNTED_WORDS = 100_000
 # Log probabilities of what a disguise does to a text: a lookalike, a break dropped from between
@@ -30,6 +30,8 @@ LOOKALIKE, DROPPED_BREAK, ADDED_BREAK, KNOWN_WORD = -1.0, -1.5, -4.0, -8.0
 CODE_SIGN = -float(np.log(36))  # of each sign of a code made of 26 letters and 10 digits
 _CODES = np.full(256, SYMBOLS - 1, dtype=np.int64)
 _CODES[[ord(c) for c in LETTERS]] = range(len(LETTERS))
+# Runs of equal signs, of which at most three are kept.
+_RUNS = re.compile(r"((.)\2{0,2})\2*", re.DOTALL)
 
 
 class LetterModel:
@@ -43,6 +45,14 @@ class LetterModel:
         pairs = counts.sum(axis=0) + 0.5
         backing = pairs / pairs.sum(axis=1, keepdims=True)
         self.logs = np.log((counts + 2.0 * backing) / (counts.sum(axis=2, keepdims=True) + 2.0)).tolist()
+        self._forget_moves()
+
+    def _forget_moves(self) -> None:
+        self.moves: defaultdict[str, dict] = defaultdict(dict)  # by run of signs, then by state
+        self.stored = 0
+
+    def __getstate__(self):
+        return self.__dict__ | {"moves": defaultdict(dict), "stored": 0}
 
     @staticmethod
     def count(text: str) -> np.ndarray:
@@ -53,6 +63,7 @@ class LetterModel:
 
     def learn_words(self, words: set[str]) -> None:
         """Remember whole words, and beginnings of words, which end with ``*``."""
+        self._forget_moves()
         self.words = frozenset(words)
         self.beginnings = frozenset(w[:n] for w in (word.rstrip("*") for word in words) for n in range(1, len(w) + 1))
 
@@ -71,28 +82,43 @@ class LetterModel:
         elif part + letter in self.beginnings and (part or second == SYMBOLS - 1):
             yield (second, code, part + letter), 0.0 if part else KNOWN_WORD
 
+    def _moves(self, state: tuple, run: str) -> list[tuple]:
+        """States after a run of equal signs, each with the log probability and text of its likeliest reading."""
+        self.stored += 1
+        found: dict[tuple, tuple] = {}
+        for text, cost in readings(run[:1], len(run)):
+            ends = [(state, cost)]
+            for letter in text:
+                ends = [(after, total + more) for at, total in ends for after, more in self._steps(at, letter)]
+            for after, total in ends:
+                if after not in found or total > found[after][0]:
+                    found[after] = total, text
+        return [(after, total, text) for after, (total, text) in found.items()]
+
     def restore(self, disguised: str) -> tuple[float, str]:
         """Log probability and text of the likeliest reading of disguised words.
 
         Viterbi search finds the best path through the ``readings`` of each run of equal signs, in
-        time that grows with the number of runs.
+        time that grows with the number of runs. Moves between states are worked out once and kept.
         """
-        best = {(SYMBOLS - 1, SYMBOLS - 1, ""): (0.0, None)}
-        for options in [*(readings(sign, min(sum(1 for _ in run), 3)) for sign, run in groupby(disguised)), [(" ", 0.0)]]:
-            reached: dict[tuple, tuple] = {}
-            for state, (score, path) in best.items():
-                for text, cost in options:
-                    ends = [(state, score + cost)]
-                    for letter in text:
-                        ends = [(after, total + more) for at, total in ends for after, more in self._steps(at, letter)]
-                    for after, total in ends:
-                        if after not in reached or total > reached[after][0]:
-                            reached[after] = total, (path, text)
+        best: dict[tuple, tuple] = {(SYMBOLS - 1, SYMBOLS - 1, ""): (0.0, "", None)}
+        for run, _ in [*_RUNS.findall(disguised), ("", "")]:
+            if self.stored >= STORED_MOVES:
+                self._forget_moves()
+            moves, reached = self.moves[run], {}
+            for state, path in best.items():
+                if state not in moves:
+                    moves[state] = self._moves(state, run)
+                score = path[0]
+                for after, cost, text in moves[state]:
+                    total = score + cost
+                    if after not in reached or total > reached[after][0]:
+                        reached[after] = total, text, path
             best = reached
-        score, path = max(best.values(), key=lambda found: found[0])
-        texts = []
+        path = max(best.values(), key=lambda found: found[0])
+        score, texts = path[0], []
         while path:
-            path, text = path
+            _, text, path = path
             texts.append(text)
         return score, " ".join("".join(reversed(texts)).split())
 
@@ -102,8 +128,11 @@ def readings(sign: str, length: int) -> list[tuple[str, float]]:
     """What a run of equal signs may stand for, with log probabilities.
 
     A break may be real or dropped. Any letter may begin a word of its own, a lookalike stands for
-    one of its letters, and three or more equal letters were meant once or twice.
+    one of its letters, and three or more equal letters were meant once or twice. An empty run is
+    the end of the text, which is always a break.
     """
+    if not sign:
+        return [(" ", 0.0)]
     if sign == " ":
         return [(" ", 0.0), ("", DROPPED_BREAK)]
     return [(start + letter * copies, LOOKALIKE * (letter != sign) + cost)
@@ -213,7 +242,7 @@ class ToxicityModel:
         words, known = text.split(), self.known
         total = sum([known[w] if w in known else self._look_up(w) for w in words])
         for start, end in self._broken(text):
-            as_written = sum(map(self._look_up, text[start:end].split()))
+            as_written = sum([known[w] if w in known else self._look_up(w) for w in text[start:end].split()])
             total += max(0.0, self._weight(self._joined(text[start:end])) - as_written)
         return np.array([1.0, np.log1p(total), np.log1p(100.0 * total / (len(words) + 10.0)), np.log1p(len(words)) / 5.0])
 

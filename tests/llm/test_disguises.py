@@ -58,3 +58,22 @@ def test_time_grows_with_the_length_of_a_text(model):
     text = "s t u p i d " * 20_000
     assert model.features(text)[1] > np.log1p(5.0)
     assert model.letters.restore(text.strip())[1].count("stupid") == 20_000
+
+
+def test_words_and_moves_are_worked_out_once(monkeypatch):
+    worked_out = []
+    for owner, name in ((toxicity.LetterModel, "_steps"), (toxicity.ToxicityModel, "restore_word")):
+        monkeypatch.setattr(owner, name, lambda *given, plain=getattr(owner, name): worked_out.append(given) or plain(*given))
+    fresh = toxicity.ToxicityModel(toxicity.LetterModel(toxicity.LetterModel.count(PROSE)), INSULTS)
+    fresh.features("a 1d10t and a st upid m0ron " * 20)
+    before = len(worked_out)
+    fresh.features("a 1d10t and a st upid m0ron " * 200)
+    assert len(worked_out) == before > 0
+
+
+def test_forgotten_moves_are_worked_out_again(model, monkeypatch):
+    text = "You i d 1 0 t!! a s t u p i d l00000ser, mor  0n " * 5
+    expected = model.restore(text)
+    monkeypatch.setattr(toxicity, "STORED_MOVES", 10)
+    assert model.restore(text) == expected
+    assert sum(map(len, model.letters.moves.values())) < 100
